@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.operators import dedup, shards
 from adtally.operators.aggregate_records import flatten_aggregate_records
@@ -21,16 +22,24 @@ from adtally.specs import AGGREGATE, IMPRESSION, USER
 class Landed:
     """Accessors over the landed tables found in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, received_before=None, received_from=None):
         self.spark = spark
         self.folder = folder
+        self.received_before = received_before
+        self.received_from = received_from
 
     def table(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.folder, name)
 
     @cached_property
     def responses(self) -> DataFrame:
-        return self.table("report_responses")
+        """Landed responses, optionally restricted to an arrival window (deliveries of earlier or later runs)."""
+        responses = self.table("report_responses")
+        if self.received_before is not None:
+            responses = responses.where(F.col("received_at") < F.lit(self.received_before).cast("timestamp_ntz"))
+        if self.received_from is not None:
+            responses = responses.where(F.col("received_at") >= F.lit(self.received_from).cast("timestamp_ntz"))
+        return responses
 
     @cached_property
     def stat_records(self) -> DataFrame:
