@@ -20,6 +20,7 @@ from adtally.functions.payloads import OK
 from adtally.operators.registry import route
 from adtally.operators.responses import classify_responses
 from adtally.plans.inputs import Landed
+from adtally.plans.reference_sql import with_base
 from adtally.plans.tables import Warehouse, table_schema
 from adtally.plans.upsert import upsert
 from adtally.session import cut_lineage, new_run_dir
@@ -120,3 +121,62 @@ def load_user_report(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["DETAIL_REPORTS", "load_batch", "full_load", "check_payloads", "ledger_rows", "PayloadError",
            "StopBeforeLedger", "load_aggregate_report", "load_impression_report", "load_user_report"]
+
+
+# Incremental merges of later deliveries.
+
+UPSERT_SPLIT = dt.datetime(2026, 3, 25)
+LATE_BATCH_DAY = dt.date(2026, 3, 30)
+
+
+def upsert_latest(spark: SparkSession, folder: str, split: dt.datetime = UPSERT_SPLIT) -> DataFrame:
+    """Impression table built from deliveries before ``split``, then merged with the later ones.
+
+    The merge rewrites only the partitions the later batch touches or moves keys away from; the
+    result equals a single load of every delivery.
+    """
+    warehouse = full_load(spark, folder, IMPRESSION, received_before=split,
+                          import_date=dt.datetime.combine(split.date(), dt.time(0, 0)))
+    later = Landed(spark, folder, received_from=split)
+    load_batch(warehouse, later.typed_impressions(), later.registry, IMPRESSION,
+               import_date=dt.datetime.combine(LATE_BATCH_DAY, dt.time(6, 0)))
+    spec = spec_for(IMPRESSION)
+    return warehouse.read(spec).select(*table_schema(spec).fieldNames())
+
+
+def affected_partitions(spark: SparkSession, folder: str, day: dt.date = LATE_BATCH_DAY) -> DataFrame:
+    """The (app, day) partitions a batch received on ``day`` must rewrite, with row counts before and after."""
+    from adtally.plans.upsert import merge, partition_counts, plan_merge
+
+    start = dt.datetime.combine(day, dt.time(0, 0))
+    spec = spec_for(IMPRESSION)
+    existing = Landed(spark, folder, received_before=start).loaded(IMPRESSION)
+    late = Landed(spark, folder, received_before=start + dt.timedelta(days=1), received_from=start)
+    batch = route(late.typed_impressions(), late.registry, IMPRESSION)
+    grain = ["appKey", "date"]
+    affected = cut_lineage(plan_merge(existing, batch, spec, grain))
+    merged = merge(existing, batch, affected, spec, grain)
+    return partition_counts(existing, merged, affected, grain)
+
+
+def export_batch_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write deduplicated user-level rows as a CSV snapshot and read the snapshot back."""
+    from adtally.sources.files import export_csv, read_csv_snapshot
+
+    spec = spec_for(USER)
+    rows = Landed(spark, folder).loaded(USER).select(*spec.columns)
+    path = new_run_dir(spark, "snapshot") + "/user_level.csv"
+    export_csv(rows, path)
+    export_csv(rows, path)
+    return read_csv_snapshot(spark, path, spec.schema)
+
+
+# Reference statements (see adtally.plans.reference_sql).
+
+LOAD_AGGREGATE_REPORT_SQL = with_base("SELECT * FROM loaded_aggregate")
+
+LOAD_IMPRESSION_REPORT_SQL = with_base("SELECT * FROM loaded_impressions")
+
+LOAD_USER_REPORT_SQL = with_base("SELECT * FROM loaded_user")
+
+EXPORT_BATCH_CSV_SQL = with_base("SELECT * EXCLUDE (destination) FROM loaded_user")
