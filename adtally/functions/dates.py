@@ -21,8 +21,8 @@ def ntz_hours_between(start: Column, end: Column) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
-    """The zone-less hour a timestamp falls in (tumbling one-hour window start)."""
-    return F.window(ts, "1 hour").getField("start")
+    """The zone-less hour a timestamp falls in; null for a null timestamp."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def week_start(day: Column) -> Column:

@@ -66,7 +66,7 @@ def placement_revenue(impressions: DataFrame) -> DataFrame:
 
 
 def revenue_running_total(daily: DataFrame) -> DataFrame:
-    by_app = Window.partitionBy("appKey").orderBy("date")
+    by_app = Window.partitionBy("appKey").orderBy(F.col("date").asc_nulls_last())
     running = by_app.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select("appKey", "date", F.col("revenue").alias("day_revenue"),
                         F.sum("revenue").over(running).alias("cumulative_revenue"),
@@ -126,7 +126,10 @@ def revenue_week_over_week(daily: DataFrame) -> DataFrame:
               .agg(F.count("*").cast("int").alias("days"), F.sum("revenue").alias("revenue")))
     previous = weekly.select("appKey", F.date_add("week_start", 7).alias("week_start"),
                              F.col("revenue").alias("previous_revenue"))
-    joined = null_safe_join(weekly, previous, ["appKey", "week_start"], "left")
+    # A null week has no previous week: the week is matched with plain equality, the app null-safely.
+    joined = weekly.join(previous.withColumnsRenamed({"appKey": "_p_app", "week_start": "_p_week"}),
+                         weekly["appKey"].eqNullSafe(F.col("_p_app")) & (weekly["week_start"] == F.col("_p_week")),
+                         "left")
     change = F.when(F.col("previous_revenue").isNotNull() & (F.col("previous_revenue") != 0),
                     (F.col("revenue") - F.col("previous_revenue")) / F.col("previous_revenue"))
     return joined.select("appKey", "week_start", "days", "revenue", "previous_revenue", change.alias("change"))

@@ -60,6 +60,14 @@ class Warehouse:
         df = self.spark.read.schema(stored).option("basePath", self.table_path(spec)).parquet(self.table_path(spec))
         return df.select(*schema.fieldNames())
 
+    def partition_files(self, spec: ReportSpec) -> DataFrame:
+        """(destination, date, folder) for every stored file, the folder taken from the file's own path."""
+        schema = table_schema(spec)
+        stored = T.StructType([schema[c] for c in _storage_order(spec)])
+        df = self.spark.read.schema(stored).option("basePath", self.table_path(spec)).parquet(self.table_path(spec))
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
+        return df.select(*PARTITIONS, folder.alias("folder"))
+
     def write_partitions(self, rows: DataFrame, spec: ReportSpec) -> None:
         """Replace exactly the (destination, day) partitions present in ``rows``.
 

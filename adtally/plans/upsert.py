@@ -72,10 +72,9 @@ def upsert(warehouse: Warehouse, batch: DataFrame, spec: ReportSpec) -> UpsertRe
     emptied = null_safe_join(affected, merged.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
     emptied_folders = []
     if emptied.take(1):
-        source_folder = F.regexp_extract(F.input_file_name(), r"^(.*)/[^/]*$", 1)
         emptied_folders = [r.folder for r in
-                           null_safe_join(existing, emptied, PARTITIONS, "left_semi")
-                           .select(source_folder.alias("folder")).distinct().collect()]
+                           null_safe_join(warehouse.partition_files(spec), emptied, PARTITIONS, "left_semi")
+                           .select("folder").distinct().collect()]
     written = merged.select(*PARTITIONS).distinct().count()
     warehouse.write_partitions(merged, spec)
     warehouse.clear_partitions(emptied_folders, spec)

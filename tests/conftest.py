@@ -38,6 +38,12 @@ def folder_medium() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def folder_odd() -> str:
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"
+
+
 def duck_for(folder: str):
     con = duckdb.connect()
     for name in LANDED:
@@ -53,3 +59,8 @@ def duck_small(folder_small):
 @pytest.fixture(scope="session")
 def duck_medium(folder_medium):
     return duck_for(folder_medium)
+
+
+@pytest.fixture(scope="session")
+def duck_odd(folder_odd):
+    return duck_for(folder_odd)

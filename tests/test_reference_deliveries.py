@@ -34,3 +34,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_matches_reference_sql(spark, folder_medium, duck_medium, job, sql):
     assert_same_rows(job(spark, folder_medium), duck_medium, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, folder_odd, duck_odd, job, sql):
+    assert_same_rows(job(spark, folder_odd), duck_odd, sql)
