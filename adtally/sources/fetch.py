@@ -1,0 +1,119 @@
+"""Fetch detail reports from the service on executors, one request per app and day.
+
+The service is reached through a caller-supplied *transport*: a picklable callable taking a URI and
+returning ``(http_status, payload_bytes)``.  Requests are spread over tasks with ``mapInPandas``;
+each task calls the transport for its rows, so fetching scales with executors and a retried task
+simply repeats its GET requests.  Fetched manifests and shards are written to the shared
+checkpoint folder before anything reads them twice, so laziness never repeats a download.
+
+Shard payloads are gzip CSV with a header line.  They are decompressed in the fetching task and
+parsed by Spark: lines are split, the header of each shard is matched to the declared field names,
+and every field is picked by name, so a reordered, missing or extra column cannot shift values.
+"""
+
+from __future__ import annotations
+
+import gzip
+from collections.abc import Callable
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adtally.operators.responses import expand_manifest
+from adtally.operators.shards import read_shards
+from adtally.operators.windows import detail_uri
+from adtally.session import cut_lineage
+from adtally.specs import SHARD_SCHEMAS
+
+Transport = Callable[[str], tuple[int, bytes]]
+
+# Widest header a shard may carry; fields beyond it are ignored.
+MAX_SHARD_FIELDS = 48
+
+
+def call_transport(requests: DataFrame, transport: Transport, uri_column: str = "uri",
+                   partitions: int | None = None, decompress: bool = False) -> DataFrame:
+    """``requests`` plus ``http_status`` and ``payload`` (text), one transport call per row, on executors."""
+    out_schema = T.StructType(requests.schema.fields + [T.StructField("http_status", T.IntegerType()),
+                                                        T.StructField("payload", T.StringType())])
+
+    def fetch_batches(batches):
+        for frame in batches:
+            statuses, payloads = [], []
+            for uri in frame[uri_column]:
+                status, body = transport(uri)
+                if decompress and body[:2] == b"\x1f\x8b":
+                    body = gzip.decompress(body)
+                statuses.append(int(status))
+                payloads.append(body.decode("utf-8") if body is not None else None)
+            frame = frame.copy()
+            frame["http_status"] = statuses
+            frame["payload"] = payloads
+            yield frame
+
+    spread = requests.repartition(partitions) if partitions else requests
+    return spread.mapInPandas(fetch_batches, out_schema)
+
+
+def parse_shard_text(shards: DataFrame, report_name: str) -> DataFrame:
+    """Rows of fetched shard texts (``shard_uri``, ``payload``), every declared field as text, bound by header."""
+    fields = [f.name for f in SHARD_SCHEMAS[report_name].fields if f.name != "shard_uri"]
+    lines = shards.select("shard_uri", F.posexplode(F.split(F.col("payload"), r"\r?\n")).alias("line_no", "line"))
+    lines = lines.where(F.length("line") > 0)
+    headers = lines.where(F.col("line_no") == 0).select(
+        "shard_uri", F.transform(F.split("line", ","), lambda n: F.trim(F.regexp_replace(n, '"', ""))).alias("names"))
+    wide = ", ".join(f"c{i} string" for i in range(MAX_SHARD_FIELDS))
+    data = (lines.where(F.col("line_no") > 0)
+            .join(headers, "shard_uri", "inner")
+            .withColumn("cells", F.from_csv("line", wide, {"escape": '"'})))
+    cells = F.array(*[F.col(f"cells.c{i}") for i in range(MAX_SHARD_FIELDS)])
+    picked = []
+    for name in fields:
+        position = F.array_position(F.col("names"), name)
+        picked.append(F.when(position > 0, F.element_at(cells, position.cast("int"))).alias(name))
+    return data.select("shard_uri", *picked)
+
+
+def fetch_detail_reports(requests: DataFrame, transport: Transport, received_at: dt.datetime,
+                         partitions: int | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Fetch manifests for ``requests`` (report_name, appKey, request_date) and the shards they list.
+
+    Returns the responses (shaped like the landed responses table) and, per detail report, the
+    typed rows of its usable responses.
+    """
+    with_uri = requests.withColumn("uri", detail_uri(F.col("report_name"), F.col("appKey"), F.col("request_date")))
+    fetched = call_transport(with_uri, transport, partitions=partitions)
+    responses = cut_lineage(fetched.select(
+        F.xxhash64("report_name", "appKey", "request_date", F.lit(received_at)).alias("response_id"),
+        "report_name", "appKey", F.col("request_date").alias("report_date"),
+        F.lit(None).cast("date").alias("window_start"), F.lit(None).cast("date").alias("window_end"),
+        F.lit(received_at).cast("timestamp_ntz").alias("received_at"), "http_status",
+        F.col("payload").alias("body")))
+    listed = expand_manifest(responses).select("report_name", "shard_uri").distinct()
+    shard_texts = cut_lineage(call_transport(listed, transport, uri_column="shard_uri", partitions=partitions,
+                                             decompress=True))
+    typed = {}
+    for report_name in SHARD_SCHEMAS:
+        texts = shard_texts.where((F.col("report_name") == report_name) & (F.col("http_status") == 200))
+        typed[report_name] = read_shards(responses, parse_shard_text(texts, report_name), report_name)
+    return responses, typed
+
+
+def fetch_summary(responses: DataFrame, typed: dict[str, DataFrame]) -> DataFrame:
+    """Per fetched request: status, verdict, shards listed and rows delivered."""
+    from adtally.operators.responses import classify_responses
+    from adtally.functions.payloads import manifest_urls
+
+    counts = None
+    for report_name, rows in typed.items():
+        per = rows.groupBy("appKey", "date").agg(F.count("*").alias("rows")).withColumn("report_name",
+                                                                                       F.lit(report_name))
+        counts = per if counts is None else counts.unionByName(per)
+    classified = classify_responses(responses).withColumn("shards", F.size(manifest_urls(F.col("body"))))
+    joined = classified.join(counts.withColumnRenamed("date", "report_date"), ["report_name", "appKey", "report_date"],
+                             "left")
+    return joined.select("report_name", "appKey", F.col("report_date").alias("request_date"), "http_status",
+                         "verdict", F.when(F.col("shards") >= 0, F.col("shards")).alias("shards"),
+                         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

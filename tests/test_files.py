@@ -7,6 +7,8 @@ import gzip
 import tempfile
 
 from adtally.sources.files import export_csv, read_csv_snapshot, scan_shards
+from pyspark.sql import functions as F
+
 from adtally.specs import USER_SCHEMA
 
 
@@ -36,3 +38,28 @@ def test_shards_with_reordered_missing_and_extra_columns(spark):
     rows = scan_shards(spark, [first, second], ["ad_unit", "advertising_id", "revenue"]).collect()
     got = sorted((r.shard_uri.endswith("a.csv.gz"), r.ad_unit, r.advertising_id, r.revenue) for r in rows)
     assert got == [(False, "video, rewarded", None, "0.25"), (True, "banner", "dev-1", "0.5")]
+
+
+def test_aggregate_json_file_reads_as_records(spark):
+    import json
+
+    from adtally.operators.aggregate_records import flatten_records
+
+    folder = tempfile.mkdtemp(prefix="json-")
+    body = [{"date": "2026-03-01", "appKey": "app1", "platform": "Android", "adUnits": "Banner", "att": "Other",
+             "idfa": "Unavailable", "abTest": "A", "instanceName": "Bidding", "instanceId": "00000186",
+             "bundleId": "com.example", "appName": "Quest: \"Idle\" (Android)", "providerName": "Net",
+             "data": [{"countryCode": "NA", "revenue": 0.04, "impressions": 9.0, "clicks": 29.0}]},
+            {"date": "2026-03-01", "appKey": "app1", "platform": "Android", "adUnits": "Banner", "att": "Other",
+             "idfa": "Unavailable", "abTest": "A", "instanceName": "Default", "instanceId": "0",
+             "bundleId": "com.example", "appName": "x", "providerName": "Net", "data": []}]
+    with open(f"{folder}/response-1.json", "w") as out:
+        json.dump(body, out)
+    from adtally.sources.files import scan_aggregate_json
+
+    records = scan_aggregate_json(spark, [folder]).withColumn("import_time", F.lit(None).cast("timestamp_ntz"))
+    flat = flatten_records(records).collect()
+    assert len(flat) == 2
+    first = [r for r in flat if r.countryCode == "NA"][0]
+    assert first.instanceId == "00000186" and first.clicks == 29.0 and first.eCPM is None
+    assert [r for r in flat if r.countryCode is None][0].revenue is None
