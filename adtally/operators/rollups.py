@@ -324,3 +324,21 @@ def unregistered_app_rows(rows: DataFrame, registry: DataFrame) -> DataFrame:
 def reconcile(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Full outer comparison of two per-key summaries; a side without the key gives nulls."""
     return null_safe_join(left, right, keys, "full")
+
+
+def restatement_revenue_delta(typed_user: DataFrame, kept_user: DataFrame) -> DataFrame:
+    """Per app and report day: revenue as first delivered, as finally kept, and the change restatements made.
+
+    The first pull of a day is its earliest delivery (least ``import_time``); its rows are summed as
+    delivered, repeats included, because that is what a reader of the first load saw.
+    """
+    first_pull = typed_user.groupBy("appKey", "date").agg(F.min("import_time").alias("first_import"),
+                                                          F.count_distinct("import_time").alias("pulls"))
+    first_rows = null_safe_join(typed_user, first_pull, ["appKey", "date"], "inner").where(
+        F.col("import_time") == F.col("first_import"))
+    first = first_rows.groupBy("appKey", "date").agg(zero_if_null(F.sum("revenue")).alias("first_revenue"))
+    final = kept_user.groupBy("appKey", "date").agg(zero_if_null(F.sum("revenue")).alias("final_revenue"))
+    joined = null_safe_join(null_safe_join(first_pull.drop("first_import"), first, ["appKey", "date"], "left"),
+                            final, ["appKey", "date"], "left")
+    return joined.select("appKey", "date", "pulls", "first_revenue", "final_revenue",
+                         (F.col("final_revenue") - F.col("first_revenue")).alias("revenue_change"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from adtally.functions.payloads import OK
 from adtally.operators.registry import route
@@ -72,9 +73,14 @@ def load_batch(warehouse: Warehouse, typed: DataFrame, registry: DataFrame, repo
                import_date: dt.datetime, batch_id: int | None = None, stop_before_ledger: bool = False) -> LoadResult:
     """Route, upsert and record one batch of typed rows of ``report_name``."""
     spec = spec_for(report_name)
-    routed = route(typed, registry, report_name)
-    ledger = cut_lineage(ledger_rows(routed, report_name, import_date, batch_id))
-    result = upsert(warehouse, routed, spec)
+    # The batch feeds the ledger rows, the partition plan and the merge; keep it between them.  A lost
+    # cached block is recomputed from the landed files, which never change.
+    routed = route(typed, registry, report_name).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ledger = cut_lineage(ledger_rows(routed, report_name, import_date, batch_id))
+        result = upsert(warehouse, routed, spec)
+    finally:
+        routed.unpersist()
     if stop_before_ledger:
         raise StopBeforeLedger(f"{report_name}: stopped after table writes, before the ledger write")
     warehouse.append_ledger(ledger)

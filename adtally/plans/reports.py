@@ -106,6 +106,12 @@ def abtest_group_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return R.abtest_group_comparison(Landed(spark, folder).dedup_user_level())
 
 
+def restatement_revenue_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """How far restated user-level pulls moved each app-day's revenue from its first delivery."""
+    landed = Landed(spark, folder)
+    return R.restatement_revenue_delta(landed.typed_user(), landed.dedup_user_level())
+
+
 # Aggregate report.
 
 AGGREGATE_REPORT_WINDOW = (dt.date(2026, 3, 10), dt.date(2026, 3, 16))
@@ -440,3 +446,15 @@ NULL_KEY_PROFILE_SQL = with_base(
     _null_profile_sql(AGGREGATE, "dedup_aggregate", AGGREGATE_SPEC.key) + "\nUNION ALL\n"
     + _null_profile_sql(IMPRESSION, "dedup_impressions", IMPRESSION_SPEC.key) + "\nUNION ALL\n"
     + _null_profile_sql(USER, "dedup_user", USER_SPEC.key))
+
+RESTATEMENT_REVENUE_DELTA_SQL = with_base("""
+WITH firsts AS (SELECT appKey, date, min(import_time) AS first_import, count(DISTINCT import_time) AS pulls
+                FROM typed_user GROUP BY ALL),
+first_rev AS (SELECT f.appKey, f.date, coalesce(sum(t.revenue), 0) AS first_revenue FROM firsts f
+              JOIN typed_user t ON t.appKey IS NOT DISTINCT FROM f.appKey AND t.date IS NOT DISTINCT FROM f.date
+                AND t.import_time = f.first_import GROUP BY ALL),
+final_rev AS (SELECT appKey, date, coalesce(sum(revenue), 0) AS final_revenue FROM dedup_user GROUP BY ALL)
+SELECT f.appKey, f.date, f.pulls, r.first_revenue, k.final_revenue, k.final_revenue - r.first_revenue AS revenue_change
+FROM firsts f
+LEFT JOIN first_rev r ON r.appKey IS NOT DISTINCT FROM f.appKey AND r.date IS NOT DISTINCT FROM f.date
+LEFT JOIN final_rev k ON k.appKey IS NOT DISTINCT FROM f.appKey AND k.date IS NOT DISTINCT FROM f.date""")

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from adtally.functions.dates import date_spine, lit_date
 from adtally.functions.payloads import OK
@@ -123,9 +124,10 @@ def run_load(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, start_ove
         else:
             rows = _aggregate_batch(landed, windows, cutoff)
             failed_pairs = spark.createDataFrame([], "report_name string, appKey string")
-        routed = cut_lineage(route(rows, registry, report_name))
+        routed = route(rows, registry, report_name).persist(StorageLevel.MEMORY_AND_DISK)
         ledger = cut_lineage(ledger_rows(routed, report_name, import_date))
         upsert(warehouse, routed, spec)
+        routed.unpersist()
         pending_ledger.append(ledger)
         pair_windows = windows.where(F.col("report_name") == report_name)
         status = (null_safe_join(pair_windows, ledger.select("appKey", "data_date", "rows_imported"), ["appKey"], "left")

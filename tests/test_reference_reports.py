@@ -36,6 +36,7 @@ CASES = [
     (R.reconcile_aggregate_user_level, R.RECONCILE_AGGREGATE_USER_LEVEL_SQL),
     (R.reconcile_impression_user_level, R.RECONCILE_IMPRESSION_USER_LEVEL_SQL),
     (R.null_key_profile, R.NULL_KEY_PROFILE_SQL),
+    (R.restatement_revenue_delta, R.RESTATEMENT_REVENUE_DELTA_SQL),
 ]
 
 
