@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.dates import hour_start, week_start
 from adtally.operators.joins import null_safe_join
+from adtally.session import cut_lineage
 from adtally.specs import ZERO_DEVICE_ID
 
 
@@ -104,16 +105,17 @@ def top_apps_by_revenue(daily: DataFrame, k: int = 5) -> DataFrame:
 def approx_daily_devices(impressions: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Distinct devices per app and day from a HyperLogLog++ sketch, made exact where the count is small.
 
-    The sketch runs map-side and merges per (app, day).  Groups whose estimate is under
-    ``exact_below`` are recounted exactly from their own rows (a distinct aggregation over those
-    groups only); the linear-counting regime of the sketch cannot report such a group above
-    ``exact_below`` when its true count is small, so every small group takes the exact path.
+    The (app, day, device) projection is materialised once in the shared checkpoint folder, so the
+    deduplication feeding it runs a single time.  The sketch is built map-side and merged per
+    (app, day); groups whose estimate is under ``exact_below`` are recounted exactly from their own
+    rows.  In the sketch's linear-counting range an estimate never exceeds the true count by more
+    than a fraction of a percent, so every group with a small true count takes the exact path.
     """
-    sketch = impressions.groupBy("appKey", "date").agg(
+    slim = cut_lineage(impressions.select("appKey", "date", "advertising_id"))
+    sketch = slim.groupBy("appKey", "date").agg(
         F.approx_count_distinct("advertising_id", rsd).alias("estimate"), F.count("*").alias("impressions"))
     small = sketch.where(F.col("estimate") < exact_below).select("appKey", "date")
-    exact = (null_safe_join(impressions.select("appKey", "date", "advertising_id"), small, ["appKey", "date"],
-                            "left_semi")
+    exact = (null_safe_join(slim, small, ["appKey", "date"], "left_semi")
              .groupBy("appKey", "date").agg(F.count_distinct("advertising_id").alias("exact")))
     return (null_safe_join(sketch, exact, ["appKey", "date"], "left")
             .select("appKey", "date", F.coalesce("exact", "estimate").cast("bigint").alias("devices"),

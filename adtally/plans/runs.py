@@ -208,3 +208,58 @@ kept AS (
     FROM run_rows) WHERE rn = 1)
 SELECT k.*, g.destination FROM kept k
 JOIN registry g ON g.appKey = k.appKey AND g.report_name = 'user_level' AND g.destination IS NOT NULL""")
+
+
+def _run_status_sql(windows_cte: str, cutoff: str = "2026-03-31 00:00:00") -> str:
+    """Status rows of a run whose windows are given by ``windows_cte`` (a CTE named ``windows``)."""
+    return with_base(f"""WITH {windows_cte},
+win AS (SELECT *, start_date <= end_date AS open FROM windows),
+req AS (
+  SELECT w.report_name, w.appKey, CAST(g.d AS DATE) AS day
+  FROM win w, generate_series(w.start_date, w.end_date, INTERVAL 1 DAY) g(d)
+  WHERE w.report_name IN ('impression_level', 'user_level') AND w.open),
+ans AS (
+  SELECT report_name, appKey, report_date, arg_max(response_id, (received_at, response_id)) AS rid,
+    arg_max(verdict, (received_at, response_id)) AS verdict
+  FROM verdicts WHERE report_name IN ('impression_level', 'user_level') AND received_at < TIMESTAMP '{cutoff}'
+  GROUP BY ALL),
+matched AS (
+  SELECT r.report_name, r.appKey, a.rid, a.verdict FROM req r
+  JOIN ans a ON a.report_name = r.report_name AND a.appKey = r.appKey AND a.report_date = r.day),
+failed AS (SELECT DISTINCT report_name, appKey FROM matched WHERE verdict <> 'ok'),
+detail_rows AS (
+  SELECT 'impression_level' AS report_name, t.appKey, t.date FROM typed_impressions t
+  JOIN matched m ON m.rid = t.response_id AND m.report_name = 'impression_level' AND m.verdict = 'ok'
+  UNION ALL
+  SELECT 'user_level', t.appKey, t.date FROM typed_user t
+  JOIN matched m ON m.rid = t.response_id AND m.report_name = 'user_level' AND m.verdict = 'ok'),
+agg_choice AS (
+  SELECT CAST(g.d AS DATE) AS day, arg_max(v.response_id, (v.received_at, v.response_id)) AS rid
+  FROM verdicts v, generate_series(v.window_start, v.window_end, INTERVAL 1 DAY) g(d)
+  WHERE v.report_name = 'reporting_api' AND v.verdict = 'ok' AND v.received_at < TIMESTAMP '{cutoff}'
+  GROUP BY 1),
+agg_rows AS (
+  SELECT 'reporting_api' AS report_name, f.appKey, f.date FROM flat_aggregate f
+  JOIN agg_choice c ON c.rid = f.response_id AND c.day = f.date
+  JOIN win w ON w.report_name = 'reporting_api' AND w.appKey = f.appKey AND w.open
+    AND f.date BETWEEN w.start_date AND w.end_date),
+delivered AS (
+  SELECT report_name, appKey, max(date) AS data_date, count(*) AS n
+  FROM (SELECT * FROM detail_rows UNION ALL SELECT * FROM agg_rows) GROUP BY ALL)
+SELECT w.report_name, w.appKey, w.start_date, w.end_date,
+  CASE WHEN f.appKey IS NOT NULL THEN 'failed' WHEN d.n > 0 THEN 'loaded' ELSE 'empty' END AS status,
+  CASE WHEN f.appKey IS NULL THEN d.data_date END AS data_date,
+  CASE WHEN f.appKey IS NULL THEN d.n END AS rows_imported
+FROM win w
+LEFT JOIN failed f ON f.report_name = w.report_name AND f.appKey = w.appKey
+LEFT JOIN delivered d ON d.report_name = w.report_name AND d.appKey = w.appKey""")
+
+
+INCREMENTAL_LOAD_SQL = _run_status_sql(RUN_WINDOWS_SQL)
+
+BACKFILL_RANGE_SQL = _run_status_sql("""windows AS (
+  SELECT report_name, appKey,
+    CASE WHEN report_name IN ('impression_level', 'user_level') THEN DATE '2026-03-17' ELSE DATE '2026-03-05' END
+      AS start_date,
+    DATE '2026-03-12' AS end_date
+  FROM registry WHERE destination IS NOT NULL)""")
