@@ -54,16 +54,17 @@ def lookup_destination(delivered: DataFrame, registry: DataFrame) -> DataFrame:
     return with_known.select("report_name", "appKey", "rows", status.alias("status"), "destination")
 
 
-def route(rows: DataFrame, registry: DataFrame, report_name: str) -> DataFrame:
+def route(rows: DataFrame, registry: DataFrame, report_name: str, strict: bool = True) -> DataFrame:
     """Rows of apps registered for ``report_name``, with their ``destination``; other apps are discarded.
 
-    Apps absent from the registry are dropped silently (they are quarantined elsewhere); an app that
-    is listed but lacks a destination for the report is a :class:`RegistryError`, raised before
-    anything is written.
+    Apps absent from the registry are dropped silently (they are quarantined elsewhere).  An app that
+    is listed but lacks a destination for the report is a :class:`RegistryError` when ``strict``
+    (the load path, before anything is written); reports over loadable rows pass ``strict=False``
+    and leave such rows out, since no load could have written them.
     """
     entries = registry.where(F.col("report_name") == report_name).select("appKey", "destination")
     missing = entries.where(F.col("destination").isNull()).select("appKey")
-    if missing.take(1):
+    if strict and missing.take(1):
         unroutable = [r.appKey for r in rows.select("appKey").join(checked_broadcast(missing), "appKey", "left_semi")
                       .distinct().take(20)]
         if unroutable:

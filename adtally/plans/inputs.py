@@ -90,5 +90,5 @@ class Landed:
         from adtally.specs import spec_for
         from adtally.operators.dedup import keep_latest
 
-        routed = route(self.typed(report_name), self.registry, report_name)
+        routed = route(self.typed(report_name), self.registry, report_name, strict=False)
         return keep_latest(routed, spec_for(report_name))

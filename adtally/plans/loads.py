@@ -25,7 +25,7 @@ from adtally.plans.reference_sql import with_base
 from adtally.plans.tables import Warehouse, table_schema
 from adtally.plans.upsert import upsert
 from adtally.session import cut_lineage, new_run_dir
-from adtally.specs import AGGREGATE, DETAIL_REPORTS, IMPRESSION, USER, spec_for
+from adtally.specs import AGGREGATE, IMPRESSION, USER, spec_for
 
 
 log = logging.getLogger(__name__)
@@ -125,8 +125,6 @@ def load_user_report(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, folder, USER)
 
 
-__all__ = ["DETAIL_REPORTS", "load_batch", "full_load", "check_payloads", "ledger_rows", "PayloadError",
-           "StopBeforeLedger", "load_aggregate_report", "load_impression_report", "load_user_report"]
 
 
 # Incremental merges of later deliveries.

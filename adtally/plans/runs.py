@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from adtally.functions.dates import date_spine, lit_date
+from adtally.functions.dates import date_spine
 from adtally.functions.payloads import OK
 from adtally.operators import windows as W
 from adtally.operators.joins import checked_broadcast, null_safe_join
@@ -182,8 +182,6 @@ def restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(spec_for("user_level"))
 
 
-__all__ = ["run_load", "incremental_load", "backfill_range", "restart_after_failure", "RunFailed", "RunResult",
-           "lit_date"]
 
 
 # Reference statement: after the rerun the user-level tables hold the deduplicated rows of the

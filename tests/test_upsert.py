@@ -67,3 +67,28 @@ def test_batches_in_any_order_equal_one_load_and_missing_keys_stay(spark):
             upsert(warehouse, batch, USER_SPEC)
         results.append(sorted((r.advertising_id, r.revenue) for r in warehouse.read(USER_SPEC).collect()))
     assert results[0] == results[1] == results[2] == [("a", 1.5), ("b", 2.0)]
+
+
+def test_numeric_looking_destinations_and_app_keys_read_back_as_text(spark):
+    schema = table_schema(USER_SPEC)
+    rows = [("banner", "d", "gaid", None, None, "main", "net_a", "A", 1, 0.5, "000123", dt.date(2026, 3, 1), T1,
+             "000123"),
+            ("banner", "d", "gaid", None, None, "main", "net_a", "A", 1, 0.5, "12e3", dt.date(2026, 3, 1), T1, "12e3")]
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="names-"))
+    upsert(warehouse, spark.createDataFrame(rows, schema), USER_SPEC)
+    back = sorted((r.appKey, r.destination) for r in warehouse.read(USER_SPEC).collect())
+    assert back == [("000123", "000123"), ("12e3", "12e3")]
+
+
+def test_same_batch_twice_keeps_facts_and_records_two_ledger_rows(spark, folder_small):
+    from adtally.plans.loads import full_load
+
+    warehouse = full_load(spark, folder_small, "user_level", import_date=T1)
+    first = sorted(map(repr, warehouse.read(USER_SPEC).collect()))
+    full_load(spark, folder_small, "user_level", warehouse=warehouse, import_date=T2)
+    assert sorted(map(repr, warehouse.read(USER_SPEC).collect())) == first
+    ledger = warehouse.read_ledger().collect()
+    per_app = {}
+    for row in ledger:
+        per_app.setdefault(row.appKey, []).append(row.rows_imported)
+    assert all(len(counts) == 2 and counts[0] == counts[1] for counts in per_app.values())
