@@ -111,7 +111,7 @@ def upsert(warehouse: Warehouse, batch: DataFrame, spec: ReportSpec) -> UpsertRe
         emptied_folders = [r.folder for r in
                            null_safe_join(warehouse.partition_files(spec), emptied, PARTITIONS, "left_semi")
                            .select("folder").distinct().collect()]
-    written = merged.select(*PARTITIONS).distinct().count()
     warehouse.write_partitions(merged, spec)
     warehouse.clear_partitions(emptied_folders, spec)
-    return UpsertResult(partitions_written=written, partitions_emptied=len(emptied_folders))
+    return UpsertResult(partitions_written=affected.count() - len(emptied_folders),
+                        partitions_emptied=len(emptied_folders))
