@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
+def lit_ntz(value: _dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    Built from text, because a Python ``datetime`` literal is converted through the process and
+    session time zones and can shift when they differ.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def ntz_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", lit_ntz(_EPOCH), ts)
 
 
 def ntz_hours_between(start: Column, end: Column) -> Column:

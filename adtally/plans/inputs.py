@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.dates import lit_ntz
 from adtally.operators import dedup, shards
 from adtally.operators.aggregate_records import flatten_aggregate_records
 from adtally.operators.registry import route
@@ -36,9 +37,9 @@ class Landed:
         """Landed responses, optionally restricted to an arrival window (deliveries of earlier or later runs)."""
         responses = self.table("report_responses")
         if self.received_before is not None:
-            responses = responses.where(F.col("received_at") < F.lit(self.received_before).cast("timestamp_ntz"))
+            responses = responses.where(F.col("received_at") < lit_ntz(self.received_before))
         if self.received_from is not None:
-            responses = responses.where(F.col("received_at") >= F.lit(self.received_from).cast("timestamp_ntz"))
+            responses = responses.where(F.col("received_at") >= lit_ntz(self.received_from))
         return responses
 
     @cached_property

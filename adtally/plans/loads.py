@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from adtally.functions.dates import lit_ntz
 from adtally.functions.payloads import OK
 from adtally.operators.registry import route
 from adtally.operators.responses import classify_responses
@@ -56,7 +57,7 @@ def check_payloads(responses: DataFrame, report_name: str) -> None:
 def ledger_rows(routed: DataFrame, report_name: str, import_date: dt.datetime, batch_id: int | None = None) -> DataFrame:
     """One ledger row per app of the batch: greatest day delivered and rows appended before dedup."""
     return routed.groupBy("appKey").agg(F.max("date").alias("data_date"), F.count("*").alias("rows_imported")).select(
-        "data_date", F.lit(import_date).cast("timestamp_ntz").alias("import_date"),
+        "data_date", lit_ntz(import_date).alias("import_date"),
         F.lit(report_name).alias("report_name"), "rows_imported", "appKey",
         F.lit(batch_id).cast("bigint").alias("batch_id"))
 
@@ -171,7 +172,6 @@ def export_batch_csv(spark: SparkSession, folder: str) -> DataFrame:
     rows = Landed(spark, folder).loaded(USER).select(*spec.columns)
     path = new_run_dir(spark, "snapshot") + "/user_level.csv"
     export_csv(rows, path)
-    export_csv(rows, path)
     return read_csv_snapshot(spark, path, spec.schema)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from adtally.functions.dates import date_spine
+from adtally.functions.dates import date_spine, lit_ntz
 from adtally.functions.payloads import OK
 from adtally.operators import windows as W
 from adtally.operators.joins import checked_broadcast, null_safe_join
@@ -59,7 +59,7 @@ def _detail_batch(landed: Landed, windows: DataFrame, report_name: str, cutoff:
     requests = (W.plan_requests(windows.where(F.col("report_name") == report_name))
                 .where(F.col("report_name") == report_name)
                 .select("report_name", "appKey", F.col("request_date").alias("report_date")))
-    answers = newest_detail_answer(landed.responses, F.lit(cutoff).cast("timestamp_ntz")).where(
+    answers = newest_detail_answer(landed.responses, lit_ntz(cutoff)).where(
         F.col("report_name") == report_name)
     matched = cut_lineage(null_safe_join(requests, answers.select(
         "report_name", "appKey", "report_date", "response_id", "verdict", "code"),
@@ -79,7 +79,7 @@ def _detail_batch(landed: Landed, windows: DataFrame, report_name: str, cutoff:
 def _aggregate_batch(landed: Landed, windows: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Flattened rows answering each registered app's aggregate days from the newest covering pull."""
     usable = usable_aggregate_responses(landed.responses).where(
-        F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        F.col("received_at") < lit_ntz(cutoff))
     per_day = (usable.select("response_id", "received_at",
                              F.explode(date_spine(F.col("window_start"), F.col("window_end"))).alias("date"))
                .groupBy("date").agg(F.max_by("response_id", F.struct("received_at", "response_id"))

@@ -90,6 +90,21 @@ class Warehouse:
         for folder in folders:
             empty.write.mode("overwrite").parquet(folder)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the stored tables and the ledger to ``spark.sql`` as temporary views.
+
+        Views are named after the reports (``reporting_api``, ``impression_level``,
+        ``user_level``) and ``load_ledger``, each with an optional prefix.
+        """
+        from adtally.specs import SPECS
+
+        names = []
+        for name, spec in SPECS.items():
+            self.read(spec).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        self.read_ledger().createOrReplaceTempView(prefix + "load_ledger")
+        return names + [prefix + "load_ledger"]
+
     # Ledger.
     def read_ledger(self) -> DataFrame:
         if not path_exists(self.spark, self.ledger_path):

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.dates import lit_ntz
 from adtally.operators.dedup import keep_latest
 from adtally.operators.joins import null_safe_join
 from adtally.plans.tables import PARTITIONS, Warehouse
@@ -37,7 +38,7 @@ def plan_merge(existing: DataFrame, batch: DataFrame, spec: ReportSpec, grain: l
     if "event_timestamp" in spec.key:
         bounds = batch.agg(F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi")).first()
         if bounds.lo is not None:
-            candidates = candidates.where(F.col("event_timestamp").between(F.lit(bounds.lo), F.lit(bounds.hi)))
+            candidates = candidates.where(F.col("event_timestamp").between(lit_ntz(bounds.lo), lit_ntz(bounds.hi)))
     moved_from = null_safe_join(candidates, keys, list(spec.key), "left_semi").select(*grain).distinct()
     return (null_safe_join(touched, moved_from, grain, "full")
             .select(*grain, F.coalesce(F.col("in_batch"), F.lit(False)).alias("in_batch")))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtally.functions.dates import lit_ntz
 from adtally.operators.responses import expand_manifest
 from adtally.operators.shards import read_shards
 from adtally.operators.windows import detail_uri
@@ -86,10 +87,10 @@ def fetch_detail_reports(requests: DataFrame, transport: Transport, received_at:
     with_uri = requests.withColumn("uri", detail_uri(F.col("report_name"), F.col("appKey"), F.col("request_date")))
     fetched = call_transport(with_uri, transport, partitions=partitions)
     responses = cut_lineage(fetched.select(
-        F.xxhash64("report_name", "appKey", "request_date", F.lit(received_at)).alias("response_id"),
+        F.xxhash64("report_name", "appKey", "request_date", lit_ntz(received_at)).alias("response_id"),
         "report_name", "appKey", F.col("request_date").alias("report_date"),
         F.lit(None).cast("date").alias("window_start"), F.lit(None).cast("date").alias("window_end"),
-        F.lit(received_at).cast("timestamp_ntz").alias("received_at"), "http_status",
+        lit_ntz(received_at).alias("received_at"), "http_status",
         F.col("payload").alias("body")))
     listed = expand_manifest(responses).select("report_name", "shard_uri").distinct()
     shard_texts = cut_lineage(call_transport(listed, transport, uri_column="shard_uri", partitions=partitions,

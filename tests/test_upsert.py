@@ -92,3 +92,13 @@ def test_same_batch_twice_keeps_facts_and_records_two_ledger_rows(spark, folder_
     for row in ledger:
         per_app.setdefault(row.appKey, []).append(row.rows_imported)
     assert all(len(counts) == 2 and counts[0] == counts[1] for counts in per_app.values())
+
+
+def test_stored_tables_are_queryable_with_sql(spark, folder_small):
+    from adtally.plans.loads import full_load
+
+    warehouse = full_load(spark, folder_small, "user_level", import_date=T1)
+    warehouse.register_views(prefix="t_")
+    total = spark.sql("SELECT count(*) AS n FROM t_user_level WHERE destination IS NOT NULL").first().n
+    assert total == warehouse.read(USER_SPEC).count() > 0
+    assert spark.sql("SELECT count(*) AS n FROM t_load_ledger").first().n > 0
