@@ -23,6 +23,19 @@ from adtally.session import cut_lineage
 from adtally.specs import ReportSpec
 
 
+def event_time_range(batch: DataFrame):
+    """A filter keeping rows whose event time lies within the batch's range (and nulls, if it has any).
+
+    A key carries its event time, so a stored row can only share a key with the batch inside that
+    range; on a Parquet scan the filter skips row groups by their min/max statistics.
+    """
+    bounds = batch.agg(F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi"),
+                       F.count(F.when(F.col("event_timestamp").isNull(), 1)).alias("nulls")).first()
+    keep = (F.col("event_timestamp").between(lit_ntz(bounds.lo), lit_ntz(bounds.hi)) if bounds.lo is not None
+            else F.lit(False))
+    return keep | F.col("event_timestamp").isNull() if bounds.nulls else keep
+
+
 def plan_merge(existing: DataFrame, batch: DataFrame, spec: ReportSpec, grain: list[str]) -> DataFrame:
     """The partitions (at ``grain``) a merge of ``batch`` into ``existing`` must rewrite, with ``in_batch``.
 
@@ -36,9 +49,7 @@ def plan_merge(existing: DataFrame, batch: DataFrame, spec: ReportSpec, grain: l
     keys = batch.select(*spec.key).distinct()
     candidates = existing.select(*spec.key, *grain)
     if "event_timestamp" in spec.key:
-        bounds = batch.agg(F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi")).first()
-        if bounds.lo is not None:
-            candidates = candidates.where(F.col("event_timestamp").between(lit_ntz(bounds.lo), lit_ntz(bounds.hi)))
+        candidates = candidates.where(event_time_range(batch))
     moved_from = null_safe_join(candidates, keys, list(spec.key), "left_semi").select(*grain).distinct()
     return (null_safe_join(touched, moved_from, grain, "full")
             .select(*grain, F.coalesce(F.col("in_batch"), F.lit(False)).alias("in_batch")))
