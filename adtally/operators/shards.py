@@ -20,8 +20,10 @@ STAMP = ["response_id", "appKey", "report_date", "received_at"]
 
 def shard_manifest(responses: DataFrame, report_name: str) -> DataFrame:
     """Listed shards of usable responses of one detail report, one row per (response, shard)."""
+    # The stamp columns are functions of response_id, so a plain distinct (a hash aggregate) keeps
+    # one row per (response, shard) even when a manifest lists a shard twice.
     return (expand_manifest(responses).where(F.col("report_name") == report_name)
-            .select(*STAMP, "shard_uri").dropDuplicates(["response_id", "shard_uri"]))
+            .select(*STAMP, "shard_uri").distinct())
 
 
 def _typed_columns(report_name: str) -> list:
