@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "adtally", shuffle_
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Checkpoint files of merge inputs are removed by Spark once nothing references them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
