@@ -63,6 +63,8 @@ class Warehouse:
     def partition_files(self, spec: ReportSpec) -> DataFrame:
         """(destination, date, folder) for every stored file, the folder taken from the file's own path."""
         schema = table_schema(spec)
+        if not self.exists(spec):
+            return self.spark.createDataFrame([], "destination string, date date, folder string")
         stored = T.StructType([schema[c] for c in _storage_order(spec)])
         df = self.spark.read.schema(stored).option("basePath", self.table_path(spec)).parquet(self.table_path(spec))
         folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)

@@ -42,7 +42,12 @@ def test_merge_reads_only_affected_partitions(spark):
     warehouse.write_partitions(rows, USER_SPEC)
     affected = spark.createDataFrame([("usr_app1", dt.date(2026, 3, 2))], "destination string, date date")
     stored = stored_rows_of(warehouse.read(USER_SPEC), affected, PARTITIONS)
-    plan = stored._jdf.queryExecution().executedPlan().toString()
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
     assert "PartitionFilters: [" in plan and "2026-03-02" in plan
     assert {r.date for r in stored.collect()} == {dt.date(2026, 3, 2)}
 
