@@ -105,12 +105,18 @@ def partition_counts(existing: DataFrame, merged: DataFrame, affected: DataFrame
 
 @dataclass
 class UpsertResult:
+    """Partitions replaced and emptied by one upsert (-1 written: a new table, not counted)."""
+
     partitions_written: int
     partitions_emptied: int
 
 
 def upsert(warehouse: Warehouse, batch: DataFrame, spec: ReportSpec) -> UpsertResult:
     """Merge ``batch`` (report columns plus ``destination``) into the stored table of ``spec``."""
+    if not warehouse.exists(spec):
+        # A new table: nothing is read back or replaced, so the deduplicated batch is written directly.
+        warehouse.write_partitions(keep_latest(batch, spec), spec)
+        return UpsertResult(partitions_written=-1, partitions_emptied=0)
     existing = warehouse.read(spec)
     destinations = [r.destination for r in batch.select("destination").distinct().collect()]
     candidates = existing.where(F.col("destination").isin(destinations))
