@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from adtally.functions.dates import lit_ntz
 from adtally.operators import dedup, shards
+from adtally.operators.dedup import keep_latest
 from adtally.operators.aggregate_records import flatten_aggregate_records
 from adtally.operators.registry import route
 from adtally.sources.landed import registry, scan_table
-from adtally.specs import AGGREGATE, IMPRESSION, USER
+from adtally.specs import AGGREGATE, IMPRESSION, USER, spec_for
 
 
 class Landed:
@@ -73,6 +74,7 @@ class Landed:
         return shards.read_user_shards(self.responses, self.user_shards, keep_response)
 
     def typed(self, report_name: str, keep_response: bool = False) -> DataFrame:
+        spec_for(report_name)
         return {AGGREGATE: self.flat_aggregate, IMPRESSION: self.typed_impressions,
                 USER: self.typed_user}[report_name](keep_response)
 
@@ -88,8 +90,5 @@ class Landed:
 
     # What a full load keeps: rows of registered apps, deduplicated, with their destination.
     def loaded(self, report_name: str) -> DataFrame:
-        from adtally.specs import spec_for
-        from adtally.operators.dedup import keep_latest
-
         routed = route(self.typed(report_name), self.registry, report_name, strict=False)
         return keep_latest(routed, spec_for(report_name))

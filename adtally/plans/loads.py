@@ -95,6 +95,7 @@ def full_load(spark: SparkSession, folder: str, report_name: str, warehouse: War
     Error payloads among the deliveries are skipped here: they deliver no rows, and a later usable
     pull of the same request carries the data.  Use :func:`check_payloads` to reject them instead.
     """
+    spec_for(report_name)
     landed = Landed(spark, folder, received_before=received_before)
     warehouse = warehouse or Warehouse(spark, new_run_dir(spark, f"load-{report_name}"))
     import_date = import_date or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)

@@ -97,3 +97,28 @@ def test_backfill_loads_aggregate_only_and_watermark_never_moves_back(spark, fol
              runs.W.last_loaded_date(result.warehouse.read_ledger(), Landed(spark, folder_small).registry)
              .collect()}
     assert all(after[k] >= before[k] for k in before if before[k] is not None)
+
+
+def test_empty_manifest_loads_nothing_and_records_no_ledger_row(spark):
+    at = dt.datetime(2026, 3, 30, 6, 0, 0)
+    folder = write_landed(spark, {
+        "report_responses": [(1, "user_level", "app1", dt.date(2026, 3, 28), None, None, at, 200, '{"urls": []}')],
+        "app_registry": [("app1", "user_level", "usr_app1", "One")],
+    })
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="empty-"))
+    result = runs.run_load(spark, folder, AS_OF, reports=("user_level",), warehouse=warehouse)
+    assert [(r.status, r.rows_imported, r.data_date) for r in result.status.collect()] == [("empty", None, None)]
+    assert warehouse.read_ledger().count() == 0
+
+
+def test_unknown_report_is_rejected_before_any_write(spark, folder_small):
+    from adtally.plans.loads import full_load
+    from adtally.specs import spec_for
+
+    with pytest.raises(ValueError, match="unknown report"):
+        spec_for("daily_summary")
+    root = tempfile.mkdtemp(prefix="unknown-")
+    with pytest.raises(ValueError, match="unknown report"):
+        full_load(spark, folder_small, "daily_summary", warehouse=Warehouse(spark, root))
+    import os
+    assert os.listdir(root) == []
