@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.parsing import decimal_ok, parse_money, parse_timestamp, parse_whole, timestamp_ok, whole_ok
-from adtally.operators.responses import expand_manifest
+from adtally.operators.responses import expand_manifest, usable_detail_responses
 from adtally.specs import IMPRESSION, IMPRESSION_SPEC, USER, USER_SPEC, spec_for
 
 STAMP = ["response_id", "appKey", "report_date", "received_at"]
@@ -115,8 +115,6 @@ def duplicate_rows_report(responses: DataFrame, impression_shards: DataFrame, us
 
 def rows_per_request(responses: DataFrame, impression_shards: DataFrame, user_shards: DataFrame) -> DataFrame:
     """Rows delivered by each usable detail response, including responses that delivered none."""
-    from adtally.operators.responses import usable_detail_responses
-
     usable = usable_detail_responses(responses).select("response_id", "report_name", "appKey", "report_date",
                                                        F.size("urls").cast("int").alias("shards"))
     counted = []

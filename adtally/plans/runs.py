@@ -19,19 +19,19 @@ from pyspark.storagelevel import StorageLevel
 from adtally.functions.dates import date_spine, lit_ntz
 from adtally.functions.payloads import OK
 from adtally.operators import windows as W
+from adtally.operators.aggregate_records import flatten_aggregate_records
 from adtally.operators.joins import checked_broadcast, null_safe_join
+from adtally.operators.registry import route
 from adtally.operators.responses import newest_detail_answer, usable_aggregate_responses
 from adtally.operators.shards import read_shards
 from adtally.plans.history import RUN_WINDOWS_SQL
 from adtally.plans.inputs import Landed
+from adtally.plans.loads import StopBeforeLedger, ledger_rows
 from adtally.plans.reference_sql import with_base
-from adtally.plans.loads import ledger_rows, StopBeforeLedger
 from adtally.plans.tables import Warehouse
 from adtally.plans.upsert import upsert
 from adtally.session import cut_lineage, new_run_dir
 from adtally.specs import AGGREGATE, DETAIL_REPORTS, REPORT_NAMES, spec_for
-from adtally.operators.aggregate_records import flatten_aggregate_records
-from adtally.operators.registry import route
 
 AS_OF = dt.date(2026, 3, 30)
 BACKFILL_WINDOW = (dt.date(2026, 3, 5), dt.date(2026, 3, 12))

@@ -13,16 +13,17 @@ and every field is picked by name, so a reordered, missing or extra column canno
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 from collections.abc import Callable
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions.dates import lit_ntz
-from adtally.operators.responses import expand_manifest
+from adtally.functions.payloads import manifest_urls
+from adtally.operators.responses import classify_responses, expand_manifest
 from adtally.operators.shards import read_shards
 from adtally.operators.windows import detail_uri
 from adtally.session import cut_lineage
@@ -104,9 +105,6 @@ def fetch_detail_reports(requests: DataFrame, transport: Transport, received_at:
 
 def fetch_summary(responses: DataFrame, typed: dict[str, DataFrame]) -> DataFrame:
     """Per fetched request: status, verdict, shards listed and rows delivered."""
-    from adtally.operators.responses import classify_responses
-    from adtally.functions.payloads import manifest_urls
-
     counts = None
     for report_name, rows in typed.items():
         per = rows.groupBy("appKey", "date").agg(F.count("*").alias("rows")).withColumn("report_name",
