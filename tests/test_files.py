@@ -18,6 +18,8 @@ def test_snapshot_round_trip_keeps_text(spark):
          dt.date(2026, 3, 1), dt.datetime(2026, 3, 3, 6, 0, 1)),
         ("offerwall", None, None, None, "whales", "Main Menu", "net_b", "B", None, None, "12e3",
          dt.date(2026, 3, 2), None),
+        ("", " padded ", "gaid", "", None, "  ", "net", "A", 0, 0.0, "app", dt.date(2026, 3, 3),
+         dt.datetime(2026, 3, 3, 23, 59, 59)),
     ]
     df = spark.createDataFrame(rows, USER_SCHEMA)
     path = tempfile.mkdtemp(prefix="snapshot-") + "/user_level.csv"
