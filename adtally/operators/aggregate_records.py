@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtally.functions.parsing import DATE_FORMAT
 from adtally.operators.responses import usable_aggregate_responses
-from adtally.specs import AGGREGATE_BREAKDOWNS, AGGREGATE_SPEC
+from adtally.specs import AGGREGATE_BREAKDOWNS, AGGREGATE_SPEC, STAT_RECORDS_SCHEMA
 
 
 def flatten_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -27,3 +28,16 @@ def flatten_aggregate_records(responses: DataFrame, stat_records: DataFrame, kee
     usable = usable_aggregate_responses(responses).select("response_id", F.col("received_at").alias("import_time"))
     joined = stat_records.join(usable, "response_id", "inner")
     return flatten_records(joined, ("response_id",) if keep_response else ())
+
+
+def records_from_bodies(responses: DataFrame) -> DataFrame:
+    """Aggregate records carried inside response bodies (a JSON array of records), shaped like ``stat_records``.
+
+    For landings that keep the aggregate report's JSON in the ``body`` column instead of a separate
+    records table.  Parsing stays in the JVM (``from_json``); a body that is not an array of
+    records yields no rows and is classified by the response verdicts.
+    """
+    record = T.StructType([f for f in STAT_RECORDS_SCHEMA.fields if f.name != "response_id"])
+    parsed = responses.where(F.col("report_name") == "reporting_api").select(
+        "response_id", F.explode_outer(F.from_json("body", T.ArrayType(record))).alias("r"))
+    return parsed.where(F.col("r").isNotNull()).select("response_id", "r.*")

@@ -65,3 +65,24 @@ def test_aggregate_json_file_reads_as_records(spark):
     first = [r for r in flat if r.countryCode == "NA"][0]
     assert first.instanceId == "00000186" and first.clicks == 29.0 and first.eCPM is None
     assert [r for r in flat if r.countryCode is None][0].revenue is None
+
+
+def test_records_from_response_bodies(spark):
+    import json
+
+    from adtally.operators.aggregate_records import records_from_bodies
+    from adtally.specs import REPORT_RESPONSES_SCHEMA
+
+    at = dt.datetime(2026, 3, 3, 5, 10, 0)
+    record = {"date": "2026-03-01", "appKey": "app1", "platform": "iOS", "adUnits": "Banner", "att": "Other",
+              "idfa": "Unavailable", "abTest": "B", "instanceName": "Default", "instanceId": "0",
+              "bundleId": "com.example", "appName": "Idle, \"Quest\"", "providerName": "Net",
+              "data": [{"countryCode": "NA", "revenue": 0.5, "impressions": 10.0}]}
+    responses = spark.createDataFrame([
+        (1, "reporting_api", None, None, dt.date(2026, 3, 1), dt.date(2026, 3, 1), at, 200, json.dumps([record, record])),
+        (2, "reporting_api", None, None, dt.date(2026, 3, 1), dt.date(2026, 3, 1), at, 200, "[{\"date\": "),
+        (3, "reporting_api", None, None, dt.date(2026, 3, 1), dt.date(2026, 3, 1), at, 200, None),
+    ], REPORT_RESPONSES_SCHEMA)
+    rows = records_from_bodies(responses).collect()
+    assert len(rows) == 2 and {r.response_id for r in rows} == {1}
+    assert rows[0].appName == 'Idle, "Quest"' and rows[0].data[0].countryCode == "NA"
