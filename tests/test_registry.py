@@ -37,3 +37,17 @@ def test_load_rejects_app_without_destination_before_writing(spark):
     with pytest.raises(RegistryError, match="a1"):
         full_load(spark, folder, "user_level", warehouse=Warehouse(spark, root))
     assert not os.path.exists(Warehouse(spark, root).table_path(spec_for("user_level")))
+
+
+def test_ledger_rejects_rows_without_required_dates(spark):
+    from adtally.plans.tables import LedgerError
+    from adtally.specs import LEDGER_SCHEMA
+
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="ledger-"))
+    good = spark.createDataFrame([(dt.date(2026, 3, 1), dt.datetime(2026, 3, 3, 6, 0, 0), "user_level", 5, "a1", None)],
+                                 LEDGER_SCHEMA)
+    warehouse.append_ledger(good)
+    bad = spark.createDataFrame([(None, dt.datetime(2026, 3, 3, 6, 0, 0), "user_level", 0, "a1", None)], LEDGER_SCHEMA)
+    with pytest.raises(LedgerError):
+        warehouse.append_ledger(bad)
+    assert warehouse.read_ledger().count() == 1
