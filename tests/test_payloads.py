@@ -62,3 +62,15 @@ def test_unparsable_value_fails_naming_the_shard(spark):
     shards = spark.createDataFrame([shard_row("bad-shard", impressions="three")], USER_SHARD_SCHEMA)
     with pytest.raises(PySparkException, match="bad-shard"):
         read_user_shards(responses, shards).collect()
+
+
+def test_error_payloads_are_named_when_a_batch_is_checked(spark):
+    from adtally.plans.loads import PayloadError, check_payloads
+
+    rows = [response(11, "user_level", 200, '{"urls": ["s1"]}'),
+            response(12, "user_level", 200, '{"code": null}'),
+            response(13, "user_level", 429, '{"code": 429}')]
+    responses = spark.createDataFrame(rows, REPORT_RESPONSES_SCHEMA)
+    with pytest.raises(PayloadError, match=r"response 12 .*response 13"):
+        check_payloads(responses, "user_level")
+    check_payloads(responses.where("response_id = 11"), "user_level")
