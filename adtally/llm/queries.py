@@ -2,9 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .decontamination import leaks
 from .jaccard_join import jaccard_components
+from .mixing import mix, words
+from .quality_rules import judge
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component under links of 85% shared 4-word shingles."""
     return jaccard_components(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text counts and whether the quality rules keep it."""
+    return judge(spark.read.parquet(f"{folder}/documents.parquet")).drop("key", "key2", "removed")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return leaks(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document gives to a mix of the sources by weight."""
+    return mix(spark.read.parquet(f"{folder}/documents.parquet"), words()).drop("key")

@@ -18,6 +18,7 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+_IS_MARK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -50,10 +51,10 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa
         first = min(last, len(column))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, split_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one entry more than texts).
 
-    Null texts have no words.
+    Null texts have no words.  split_marks: ASCII punctuation, signs and controls separate words as white space does.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -62,7 +63,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     cuts = offsets - offsets[0]
-    inside = ~_IS_SPACE[data]
+    inside = ~(_IS_MARK if split_marks else _IS_SPACE)[data]
     opens = np.empty(size, bool)
     opens[0] = True
     np.logical_not(inside[:-1], out=opens[1:])
@@ -93,5 +94,5 @@ def shingle_hashes(words: np.ndarray, cuts: np.ndarray, width: int) -> tuple[np.
     hashes = length.astype(np.uint64)
     padded = np.concatenate([words, np.zeros(width, np.uint64)])
     for k in range(width):
-        hashes = hashes * np.uint64(_BASE) + np.where(k < length, padded[first + k], np.uint64(0))
+        hashes = np.where(k < length, hashes * np.uint64(_BASE) + padded[first + k], hashes)
     return mix(hashes), out_cuts
