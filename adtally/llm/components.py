@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..session import cut_lineage
+
 
 def _hub(edges: DataFrame) -> DataFrame:
     """Per node, its least neighbour."""
@@ -19,7 +21,7 @@ def components(edges: DataFrame) -> DataFrame:
     edge changes.  Joins go by node with partial minima first, so a hub's edges are never gathered in one
     group.  Null ends and self-loops are ignored; an empty table gives an empty one.
     """
-    edges = edges.select("u", "v").where("u <> v").distinct().checkpoint()
+    edges = cut_lineage(edges.select("u", "v").where("u <> v").distinct())
     state = None
     while True:
         around = _both_ways(edges)
@@ -36,7 +38,7 @@ def components(edges: DataFrame) -> DataFrame:
             .where("u <> v")
             .distinct()
         )
-        edges = small.checkpoint()
+        edges = cut_lineage(small)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.countDistinct("u")).first()
         if now == state or now[0] == now[2] and not edges.join(edges.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(

@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window as W, functions as F
 
+from ..session import cut_lineage
 from .components import components
 from .signature_tree import links
 from .words import mix, shingle_hashes, slices, word_hashes
@@ -140,12 +141,12 @@ def _links_of_large_families(sets: DataFrame, percent: int) -> DataFrame:
     picks = sets.groupBy("family").agg(F.array(*[F.min_by("set_id", F.xxhash64("set_id", F.lit(k))) for k in range(SHARED)]).alias("picks"))
     shared = sets.join(picks.select("family", F.explode(F.array_distinct("picks")).alias("set_id")), ["family", "set_id"])
     everywhere = shared.drop("chunk").join(chunks.select("family", "chunk"), "family")
-    first = _search(sets.unionByName(everywhere), percent, "family", "chunk").checkpoint()
+    first = cut_lineage(_search(sets.unionByName(everywhere), percent, "family", "chunk"))
 
     labels = components(first).select(F.col("node").alias("set_id"), F.col("component").alias("now"))
-    sets = sets.join(labels, "set_id", "left").withColumn("label", F.coalesce("now", "label")).drop("now").checkpoint()
+    sets = cut_lineage(sets.join(labels, "set_id", "left").withColumn("label", F.coalesce("now", "label")).drop("now"))
     largest = sets.groupBy("family", "label").count().groupBy("family").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    visitors = _chunked(sets.join(largest, "family").where("label <> main").drop("main", "chunks"), "pack").withColumn("visits", F.lit(True)).checkpoint()
+    visitors = cut_lineage(_chunked(sets.join(largest, "family").where("label <> main").drop("main", "chunks"), "pack").withColumn("visits", F.lit(True)))
     packs = visitors.groupBy("family", "pack").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"))
     meetings = chunks.join(packs, "family").where(fits).select("family", "chunk", "pack")
     met = sets.join(meetings, ["family", "chunk"]).unionByName(visitors.drop("chunk").join(meetings, ["family", "pack"]), allowMissingColumns=True)
@@ -154,12 +155,12 @@ def _links_of_large_families(sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges between similar sets that connect all sets that similar pairs connect."""
-    members = _chunked(sets.select("set_id", "doc_id", F.col("n_shingles").alias("n")).join(_families(sets), "set_id"), "chunk").checkpoint()
+    members = cut_lineage(_chunked(sets.select("set_id", "doc_id", F.col("n_shingles").alias("n")).join(_families(sets), "set_id"), "chunk"))
     total, several = members.agg(F.sum(F.col("n") + SET_WEIGHT), F.max("chunks")).first()
     packed = docs.join(members.drop("n"), "doc_id").select("family", "set_id", "chunk", "chunks", "text").mapInArrow(
         _packer(width), "family long, set_id long, chunk long, chunks long, n long, least long, shingles binary"
     )
-    packed = packed.withColumns({"label": F.col("set_id"), "visits": F.lit(False)}).checkpoint()
+    packed = cut_lineage(packed.withColumns({"label": F.col("set_id"), "visits": F.lit(False)}))
     trees = max(1, round(2 * (total or 0) / CHUNK_WEIGHT))
     small = _search(packed.where("chunks = 1").withColumn("tree", F.pmod(F.xxhash64("family"), F.lit(trees))), percent, "tree")
     return small.union(_links_of_large_families(packed.where("chunks > 1"), percent)) if (several or 0) > 1 else small
@@ -175,14 +176,24 @@ def jaccard_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     each get a row; a null doc_id never names a component that has another id.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = docs.mapInArrow(_signer(width), "doc_id long, n_shingles long, set_id long, keys array<long>").checkpoint()
+    signed = cut_lineage(docs.mapInArrow(_signer(width), "doc_id long, n_shingles long, set_id long, keys array<long>"))
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
     )
-    edges = _links(docs, sets, width, percent).checkpoint()
+    edges = cut_lineage(_links(docs, sets, width, percent))
     linked = sets.select("set_id", "doc_id").join(
         components(edges).select(F.col("node").alias("set_id"), "component"), "set_id", "left"
     ).withColumn("component", F.coalesce("component", "set_id"))
     heads = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = linked.join(heads, "component").select("set_id", "component_id")
     return signed.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_component(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """docs with one row for each component of linked documents, the one with the least doc_id; all columns stay.
+
+    Rows that repeat a doc_id stay or go together.  Rows without a shingle or a doc_id all stay.
+    """
+    heads = jaccard_components(docs, width, percent).where("doc_id is not null and n_shingles > 0 and doc_id <> component_id")
+    rest = docs.join(heads.select("doc_id").distinct(), "doc_id", "left_anti")
+    return rest.select(*docs.columns)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
+from ..session import cut_lineage
+
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 ROWS_A_SLOT = 5_000
@@ -61,14 +63,14 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHTS, most:
     nothing; rows without a source are one source; repeated rows are documents of their own.
     """
     sized = docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("key"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-    sized = sized.withColumn("place", F.xxhash64("key", F.lit(seed))).checkpoint()
+    sized = cut_lineage(sized.withColumn("place", F.xxhash64("key", F.lit(seed))))
     n = sized.count()
     slots = n // ROWS_A_SLOT + 1
     shares = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     shares = shares.select(F.col("source").alias("of"), "source_size", "target")
     # 2**63 / slots places make a slot
     ranked = _running_sum(sized, "size", ["source"], F.floor((F.col("place") / 2.0**63 + 1) / 2 * slots), ["place", "doc_id", "size"], "finish")
-    ranked = ranked.join(shares, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    ranked = cut_lineage(ranked.join(shares, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("row", F.monotonically_increasing_id()))
     rounds = ranked.where("size > 0").select(
         "row", "size", "place", F.explode(F.sequence(F.lit(0), F.lit(most - 1))).alias("round"), F.col("finish"), "source_size", "target"
     )

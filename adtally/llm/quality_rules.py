@@ -9,6 +9,8 @@ depleted.
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..session import cut_lineage
+
 SPACES = r"\x20\x09-\x0D"
 LEAST_WORDS = 20
 MOST_REPEATED = 30
@@ -110,7 +112,7 @@ def judge(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     within the text.  A null, empty or blank text has no words and fails.  Documents without a source count as one
     host.  Repeated rows are judged alike; columns other than doc_id, source and text are ignored.
     """
-    measured = measure(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    measured = cut_lineage(measure(docs).withColumn("row", F.monotonically_increasing_id()))
     lines = measured.select("row", "source", F.explode("lines").alias("x")).select("row", "source", "x.*")
     common = boilerplate(measured, limit)
     lost = (

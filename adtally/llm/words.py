@@ -5,6 +5,7 @@ A word is a run of bytes other than the six ASCII white-space characters; A-Z co
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,19 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa
         first = min(last, len(column))
 
 
-def word_hashes(texts: pa.Array, split_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin (one entry more than texts).
+class Words(NamedTuple):
+    """All words of some texts, in order."""
+
+    hashes: np.ndarray
+    cuts: np.ndarray  # where each text's words begin, and the number of words
+    data: np.ndarray  # the texts' bytes
+    starts: np.ndarray  # first byte of each word
+    ends: np.ndarray  # last byte of each word
+    text_starts: np.ndarray  # first byte of each text, and the number of bytes
+
+
+def find_words(texts: pa.Array, split_marks: bool = False) -> Words:
+    """Hashes and places of all words.
 
     Null texts have no words.  split_marks: ASCII punctuation, signs and controls separate words as white space does.
     """
@@ -60,7 +72,8 @@ def word_hashes(texts: pa.Array, split_marks: bool = False) -> tuple[np.ndarray,
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
     if not size:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint8), none, none, np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     cuts = offsets - offsets[0]
     inside = ~(_IS_MARK if split_marks else _IS_SPACE)[data]
@@ -78,7 +91,12 @@ def word_hashes(texts: pa.Array, split_marks: bool = False) -> tuple[np.ndarray,
     np.add.accumulate(sums, out=sums)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     hashes = (sums[ends] - before) * _powers_of(_INVERSE, max(size, SLICE_BYTES + 1))[starts]
-    return mix(hashes), np.searchsorted(starts, cuts)
+    return Words(mix(hashes), np.searchsorted(starts, cuts), data, starts, ends, cuts)
+
+
+def word_hashes(texts: pa.Array, split_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin (one entry more than texts)."""
+    return find_words(texts, split_marks)[:2]
 
 
 def shingle_hashes(words: np.ndarray, cuts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,3 +114,10 @@ def shingle_hashes(words: np.ndarray, cuts: np.ndarray, width: int) -> tuple[np.
     for k in range(width):
         hashes = np.where(k < length, hashes * np.uint64(_BASE) + padded[first + k], hashes)
     return mix(hashes), out_cuts
+
+
+def run_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the runs words[first] .. words[last], both included."""
+    n = max(len(words), 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(words * _powers_of(_BASE, n)[: len(words)])])
+    return mix((sums[last + 1] - sums[first]) * _powers_of(_INVERSE, n)[first] + (last - first).astype(np.uint64))
