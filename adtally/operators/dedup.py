@@ -1,6 +1,6 @@
 """Keep the newest row per business key, and the reports that explain what dedup resolved.
 
-``keep_latest`` is a single hash aggregation: per key it takes the maximum of a struct whose first
+``keep_latest`` is a single aggregation (by sorting, as its value is a struct): per key it takes the maximum of a struct whose first
 field is the version, followed by the tie-breakers and the rest of the payload.  Struct ordering is
 lexicographic with null below any value, which is exactly "newest first, ties descending, nulls
 last".  Because it is an aggregate, Spark combines map-side before the shuffle, so a key holding a
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.joins import null_safe_join
 from adtally.specs import AGGREGATE_SPEC, IMPRESSION_SPEC, USER_SPEC, ReportSpec
 
 
@@ -76,16 +77,15 @@ def restated_rows(typed_rows: DataFrame) -> DataFrame:
 def dropped_keys(typed_rows: DataFrame) -> DataFrame:
     """User-level keys an older pull of an (app, day) delivered but the newest pull of that day omitted.
 
-    The newest pull per (appKey, date) is found by a small aggregate and joined back; keys are then
-    reduced per key with a flag for presence in the newest pull, so no pair of rows is ever formed.
+    Rows are first reduced to one per key with its last delivery.  A key is dropped if that is older than the
+    newest pull of its app and day, where null apps and days count as values.
     """
     spec = USER_SPEC
-    newest_pull = typed_rows.groupBy("appKey", "date").agg(F.max("import_time").alias("newest_import"))
     payload = ordering_columns(spec, typed_rows.columns)
-    flagged = typed_rows.join(newest_pull, ["appKey", "date"], "inner")
-    per_key = flagged.groupBy(*spec.key).agg(
-        F.max(F.col("import_time") == F.col("newest_import")).alias("in_newest"),
+    per_key = typed_rows.groupBy(*spec.key).agg(
         F.max("import_time").alias("last_import_time"),
         F.max(F.struct(*payload)).getField("revenue").alias("kept_revenue"),
     )
-    return per_key.where(~F.col("in_newest")).select(*spec.key, "last_import_time", "kept_revenue")
+    newest_pull = typed_rows.groupBy("appKey", "date").agg(F.max("import_time").alias("newest_import"))
+    older = null_safe_join(per_key, newest_pull, ["appKey", "date"]).where("last_import_time < newest_import")
+    return older.select(*spec.key, "last_import_time", "kept_revenue")

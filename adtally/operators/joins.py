@@ -1,4 +1,4 @@
-"""Join helpers: null-safe key joins and broadcasts that are taken only behind a size check."""
+"""Null-safe joins on key columns."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it has been counted and found at most this many rows.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def checked_broadcast(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` with a broadcast hint when a count proves it is small; unchanged otherwise.
-
-    Used for control tables (registry, windows) whose size grows with apps or days, not with rows.
-    Beyond the limit the join falls back to a shuffle join planned by adaptive execution.
-    """
-    return F.broadcast(small) if small.count() <= row_limit else small
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping one copy of each key column.
 

@@ -1,7 +1,7 @@
 """The app registry: validation, destination lookup and routing of delivered rows.
 
 The registry is a control table with one row per (app, report); it grows with the number of apps,
-never with delivered rows, and is broadcast to joins only after a count proves it small.
+never with delivered rows; Spark broadcasts it to joins while its bytes stay under the session's threshold.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import checked_broadcast, null_safe_join
+from adtally.operators.joins import null_safe_join
 from adtally.specs import REPORT_NAMES
 
 
@@ -46,8 +46,8 @@ def lookup_destination(delivered: DataFrame, registry: DataFrame) -> DataFrame:
     counts = delivered.groupBy("report_name", "appKey").agg(F.count("*").alias("rows"))
     known_apps = registry.select("appKey").distinct().withColumn("known", F.lit(True))
     entries = registered_pairs(registry)
-    with_dest = null_safe_join(counts, checked_broadcast(entries), ["report_name", "appKey"], "left")
-    with_known = null_safe_join(with_dest, checked_broadcast(known_apps), ["appKey"], "left")
+    with_dest = null_safe_join(counts, entries, ["report_name", "appKey"], "left")
+    with_known = null_safe_join(with_dest, known_apps, ["appKey"], "left")
     status = (F.when(F.col("destination").isNotNull(), F.lit("ok"))
               .when(F.col("known").isNull(), F.lit("discarded"))
               .otherwise(F.lit("error")))
@@ -65,10 +65,10 @@ def route(rows: DataFrame, registry: DataFrame, report_name: str, strict: bool =
     entries = registry.where(F.col("report_name") == report_name).select("appKey", "destination")
     missing = entries.where(F.col("destination").isNull()).select("appKey")
     if strict and missing.take(1):
-        unroutable = [r.appKey for r in rows.select("appKey").join(checked_broadcast(missing), "appKey", "left_semi")
-                      .distinct().take(20)]
+        unroutable = [r.appKey for r in rows.select("appKey").join(missing, "appKey", "left_semi")
+                      .distinct().collect()]
         if unroutable:
             raise RegistryError(f"{report_name}: registered apps without a destination delivered rows: "
                                 + ", ".join(map(str, unroutable)))
-    routable = checked_broadcast(entries.where(F.col("destination").isNotNull()))
+    routable = entries.where(F.col("destination").isNotNull())
     return rows.join(routable, "appKey", "inner").select(*rows.columns, "destination")

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import hour_start, week_start
+from adtally.operators.dedup import keep_latest
 from adtally.operators.joins import null_safe_join
-from adtally.session import cut_lineage
-from adtally.specs import ZERO_DEVICE_ID
+from adtally.specs import USER_SPEC, ZERO_DEVICE_ID
 
 
 def zero_if_null(c: Column) -> Column:
@@ -102,24 +102,14 @@ def top_apps_by_revenue(daily: DataFrame, k: int = 5) -> DataFrame:
             .where(F.col("rank") <= k).select("date", F.col("rank").cast("int"), "appKey", "revenue"))
 
 
-def approx_daily_devices(impressions: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct devices per app and day from a HyperLogLog++ sketch, made exact where the count is small.
+def approx_daily_devices(impressions: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct devices per app and day from one theta sketch each, built map-side and merged.
 
-    The (app, day, device) projection is materialised once in the shared checkpoint folder, so the
-    deduplication feeding it runs a single time.  The sketch is built map-side and merged per
-    (app, day); groups whose estimate is under ``exact_below`` are recounted exactly from their own
-    rows.  In the sketch's linear-counting range an estimate never exceeds the true count by more
-    than a fraction of a percent, so every group with a small true count takes the exact path.
+    A sketch keeps up to ``2 ** log_entries`` hashes: it is exact below that many devices and within about 1% above.
     """
-    slim = cut_lineage(impressions.select("appKey", "date", "advertising_id"))
-    sketch = slim.groupBy("appKey", "date").agg(
-        F.approx_count_distinct("advertising_id", rsd).alias("estimate"), F.count("*").alias("impressions"))
-    small = sketch.where(F.col("estimate") < exact_below).select("appKey", "date")
-    exact = (null_safe_join(slim, small, ["appKey", "date"], "left_semi")
-             .groupBy("appKey", "date").agg(F.count_distinct("advertising_id").alias("exact")))
-    return (null_safe_join(sketch, exact, ["appKey", "date"], "left")
-            .select("appKey", "date", F.coalesce("exact", "estimate").cast("bigint").alias("devices"),
-                    "impressions"))
+    return impressions.groupBy("appKey", "date").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("advertising_id", log_entries)).alias("devices"),
+        F.count("*").alias("impressions"))
 
 
 def revenue_week_over_week(daily: DataFrame) -> DataFrame:
@@ -331,14 +321,14 @@ def reconcile(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 def restatement_revenue_delta(typed_user: DataFrame, kept_user: DataFrame) -> DataFrame:
     """Per app and report day: revenue as first delivered, as finally kept, and the change restatements made.
 
-    The first pull of a day is its earliest delivery (least ``import_time``); its rows are summed as
-    delivered, repeats included, because that is what a reader of the first load saw.
+    The first pull of a day is its earliest delivery (least ``import_time``).  Its repeated keys count once, as
+    in the kept rows, so a day that was pulled once shows no change.
     """
     first_pull = typed_user.groupBy("appKey", "date").agg(F.min("import_time").alias("first_import"),
                                                           F.count_distinct("import_time").alias("pulls"))
     first_rows = null_safe_join(typed_user, first_pull, ["appKey", "date"], "inner").where(
         F.col("import_time") == F.col("first_import"))
-    first = first_rows.groupBy("appKey", "date").agg(zero_if_null(F.sum("revenue")).alias("first_revenue"))
+    first = keep_latest(first_rows.select(*typed_user.columns), USER_SPEC).groupBy("appKey", "date").agg(zero_if_null(F.sum("revenue")).alias("first_revenue"))
     final = kept_user.groupBy("appKey", "date").agg(zero_if_null(F.sum("revenue")).alias("final_revenue"))
     joined = null_safe_join(null_safe_join(first_pull.drop("first_import"), first, ["appKey", "date"], "left"),
                             final, ["appKey", "date"], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import date_spine, lit_date, ntz_micros
-from adtally.operators.joins import checked_broadcast, null_safe_join
+from adtally.operators.joins import null_safe_join
 from adtally.operators.registry import registered_pairs
 from adtally.specs import AGGREGATE, DETAIL_REPORTS, IMPRESSION, USER
 
@@ -139,4 +139,4 @@ def missing_days(expected: DataFrame, present: DataFrame, newest: DataFrame) ->
     """Expected (report, app, day) with no loaded row, with the newest detail verdict for that day."""
     absent = null_safe_join(expected, present, ["report_name", "appKey", "date"], "left_anti")
     verdicts = newest.select("report_name", "appKey", F.col("report_date").alias("date"), "newest_verdict")
-    return null_safe_join(absent, checked_broadcast(verdicts), ["report_name", "appKey", "date"], "left")
+    return null_safe_join(absent, verdicts, ["report_name", "appKey", "date"], "left")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from adtally.operators import dedup as dedup_ops
 from adtally.operators import responses as resp_ops
 from adtally.operators import shards as shard_ops
-from adtally.operators.joins import checked_broadcast
 from adtally.operators.registry import lookup_destination as lookup_destination_op
 from adtally.operators.registry import registered_pairs
 from adtally.operators.registry import validate_registry as validate_registry_op
@@ -133,7 +132,7 @@ def ledger_rows_per_delivery(spark: SparkSession, folder: str) -> DataFrame:
     delivered = delivered_pairs(landed, keep_response=True)
     per_delivery = delivered.groupBy("response_id", "report_name", "appKey").agg(
         F.max("date").alias("data_date"), F.count("*").alias("rows_imported"))
-    ok_pairs = checked_broadcast(registered_pairs(landed.registry).select("report_name", "appKey"))
+    ok_pairs = registered_pairs(landed.registry).select("report_name", "appKey")
     return per_delivery.join(ok_pairs, ["report_name", "appKey"], "left_semi").select(
         "response_id", "report_name", "appKey", "data_date", "rows_imported")
 

@@ -19,6 +19,7 @@ from pyspark.storagelevel import StorageLevel
 
 from adtally.functions.dates import lit_ntz
 from adtally.functions.payloads import OK
+from adtally.operators.joins import null_safe_join
 from adtally.operators.registry import route
 from adtally.operators.responses import classify_responses
 from adtally.plans.inputs import Landed
@@ -40,10 +41,10 @@ class StopBeforeLedger(RuntimeError):
     """Raised by a load asked to stop after its table writes and before its ledger write."""
 
 
-def rejected_payloads(responses: DataFrame, report_name: str, limit: int = 50) -> list[str]:
-    """Descriptions of the responses of ``report_name`` that are error or unreadable payloads."""
+def rejected_payloads(responses: DataFrame, report_name: str) -> list[str]:
+    """Descriptions of all responses of ``report_name`` that are error or unreadable payloads."""
     bad = (classify_responses(responses).where((F.col("report_name") == report_name) & (F.col("verdict") != OK))
-           .select("response_id", "appKey", "report_date", "verdict", "code").orderBy("response_id").take(limit))
+           .select("response_id", "appKey", "report_date", "verdict", "code").orderBy("response_id").collect())
     return [f"response {r.response_id} ({r.appKey} {r.report_date}): {r.verdict} {r.code}" for r in bad]
 
 
@@ -62,6 +63,17 @@ def ledger_rows(routed: DataFrame, report_name: str, import_date: dt.datetime, b
         F.lit(batch_id).cast("bigint").alias("batch_id"))
 
 
+def set_undated_aside(ledger: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ledger rows with a greatest day, and the delivered rows without those of apps that have none."""
+    undated = ledger.where(F.col("data_date").isNull()).select("report_name", "appKey")
+    names = [f"{r.report_name} {r.appKey}" for r in undated.collect()]
+    if not names:
+        return ledger, rows
+    log.warning("set aside deliveries without any report day: %s", ", ".join(names))
+    return (ledger.where(F.col("data_date").isNotNull()),
+            null_safe_join(rows, undated.select("appKey"), ["appKey"], "left_anti"))
+
+
 @dataclass
 class LoadResult:
     report_name: str
@@ -71,20 +83,25 @@ class LoadResult:
 
 
 def load_batch(warehouse: Warehouse, typed: DataFrame, registry: DataFrame, report_name: str,
-               import_date: dt.datetime, batch_id: int | None = None, stop_before_ledger: bool = False) -> LoadResult:
-    """Route, upsert and record one batch of typed rows of ``report_name``."""
+               import_date: dt.datetime, batch_id: int | None = None, stop_before_ledger: bool = False,
+               stream_id: str | None = None) -> LoadResult:
+    """Route, upsert and record one batch of typed rows of ``report_name``.
+
+    An app whose rows all lack a report day has no place in the day tables or the ledger.  It is set aside
+    and named in the log, and the other apps load.
+    """
     spec = spec_for(report_name)
     # The batch feeds the ledger rows, the partition plan and the merge; keep it between them.  A lost
     # cached block is recomputed from the landed files, which never change.
     routed = route(typed, registry, report_name).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ledger = cut_lineage(ledger_rows(routed, report_name, import_date, batch_id))
-        result = upsert(warehouse, routed, spec)
+        ledger, dated = set_undated_aside(cut_lineage(ledger_rows(routed, report_name, import_date, batch_id)), routed)
+        result = upsert(warehouse, dated, spec)
     finally:
         routed.unpersist()
     if stop_before_ledger:
         raise StopBeforeLedger(f"{report_name}: stopped after table writes, before the ledger write")
-    warehouse.append_ledger(ledger)
+    warehouse.append_ledger(ledger, stream_id)
     return LoadResult(report_name, ledger, result.partitions_written, result.partitions_emptied)
 
 

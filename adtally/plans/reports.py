@@ -201,8 +201,10 @@ def null_key_profile(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(distinct.groupBy("column_name").agg(
             F.sum("n").alias("rows"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
-            F.count("value").alias("distinct_values"))
-            .withColumn("report_name", F.lit(name)))
+            F.count("value").alias("distinct_values")))
+        # a report without rows still has its key columns
+        columns = spark.createDataFrame([(name, c) for c in spec.key], "report_name string, column_name string")
+        parts[-1] = columns.join(parts[-1], "column_name", "left").na.fill(0)
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("report_name", "column_name", F.col("rows").cast("bigint"),
                       F.col("null_rows").cast("bigint"), "distinct_values")
@@ -450,8 +452,12 @@ NULL_KEY_PROFILE_SQL = with_base(
 RESTATEMENT_REVENUE_DELTA_SQL = with_base("""
 WITH firsts AS (SELECT appKey, date, min(import_time) AS first_import, count(DISTINCT import_time) AS pulls
                 FROM typed_user GROUP BY ALL),
+first_kept AS (
+  SELECT * FROM typed_user QUALIFY row_number() OVER (PARTITION BY ad_unit, advertising_id, advertising_id_type, user_id,
+    segment, placement, ad_network, AB_Testing, appKey, date, import_time
+    ORDER BY revenue DESC NULLS LAST, impressions DESC NULLS LAST) = 1),
 first_rev AS (SELECT f.appKey, f.date, coalesce(sum(t.revenue), 0) AS first_revenue FROM firsts f
-              JOIN typed_user t ON t.appKey IS NOT DISTINCT FROM f.appKey AND t.date IS NOT DISTINCT FROM f.date
+              JOIN first_kept t ON t.appKey IS NOT DISTINCT FROM f.appKey AND t.date IS NOT DISTINCT FROM f.date
                 AND t.import_time = f.first_import GROUP BY ALL),
 final_rev AS (SELECT appKey, date, coalesce(sum(revenue), 0) AS final_revenue FROM dedup_user GROUP BY ALL)
 SELECT f.appKey, f.date, f.pulls, r.first_revenue, k.final_revenue, k.final_revenue - r.first_revenue AS revenue_change

@@ -20,13 +20,13 @@ from adtally.functions.dates import date_spine, lit_ntz
 from adtally.functions.payloads import OK
 from adtally.operators import windows as W
 from adtally.operators.aggregate_records import flatten_aggregate_records
-from adtally.operators.joins import checked_broadcast, null_safe_join
+from adtally.operators.joins import null_safe_join
 from adtally.operators.registry import route
 from adtally.operators.responses import newest_detail_answer, usable_aggregate_responses
 from adtally.operators.shards import read_shards
 from adtally.plans.history import RUN_WINDOWS_SQL
 from adtally.plans.inputs import Landed
-from adtally.plans.loads import StopBeforeLedger, ledger_rows
+from adtally.plans.loads import StopBeforeLedger, ledger_rows, set_undated_aside
 from adtally.plans.reference_sql import with_base
 from adtally.plans.tables import Warehouse
 from adtally.plans.upsert import upsert
@@ -68,7 +68,7 @@ def _detail_batch(landed: Landed, windows: DataFrame, report_name: str, cutoff:
     failed_pairs = failed.select("report_name", "appKey").distinct()
     chosen = null_safe_join(matched.where(F.col("verdict") == OK), failed_pairs, ["report_name", "appKey"],
                             "left_anti").select("response_id")
-    responses = landed.responses.join(checked_broadcast(chosen), "response_id", "left_semi")
+    responses = landed.responses.join(chosen, "response_id", "left_semi")
     rows = read_shards(responses, landed.table("impression_shards" if report_name == "impression_level"
                                                else "user_shards"), report_name)
     described = [f"{r.report_name} {r.appKey} {r.report_date}: response {r.response_id} {r.verdict} {r.code}"
@@ -85,10 +85,10 @@ def _aggregate_batch(landed: Landed, windows: DataFrame, cutoff: dt.datetime) ->
                .groupBy("date").agg(F.max_by("response_id", F.struct("received_at", "response_id"))
                                     .alias("response_id")))
     flat = flatten_aggregate_records(landed.responses, landed.stat_records, keep_response=True)
-    chosen = flat.join(checked_broadcast(per_day), ["response_id", "date"], "left_semi")
+    chosen = flat.join(per_day, ["response_id", "date"], "left_semi")
     app_windows = windows.where((F.col("report_name") == AGGREGATE) & (F.col("status") == "ok")).select(
         "appKey", "start_date", "end_date")
-    in_window = chosen.join(checked_broadcast(app_windows), "appKey", "inner").where(
+    in_window = chosen.join(app_windows, "appKey", "inner").where(
         F.col("date").between(F.col("start_date"), F.col("end_date")))
     return in_window.select(*spec_for(AGGREGATE).columns)
 
@@ -125,9 +125,11 @@ def run_load(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, start_ove
             rows = _aggregate_batch(landed, windows, cutoff)
             failed_pairs = spark.createDataFrame([], "report_name string, appKey string")
         routed = route(rows, registry, report_name).persist(StorageLevel.MEMORY_AND_DISK)
-        ledger = cut_lineage(ledger_rows(routed, report_name, import_date))
-        upsert(warehouse, routed, spec)
-        routed.unpersist()
+        try:
+            ledger, dated = set_undated_aside(cut_lineage(ledger_rows(routed, report_name, import_date)), routed)
+            upsert(warehouse, dated, spec)
+        finally:
+            routed.unpersist()
         pending_ledger.append(ledger)
         pair_windows = windows.where(F.col("report_name") == report_name)
         status = (null_safe_join(pair_windows, ledger.select("appKey", "data_date", "rows_imported"), ["appKey"], "left")

@@ -21,6 +21,10 @@ from adtally.specs import LEDGER_SCHEMA, ReportSpec
 PARTITIONS = ["destination", "date"]
 
 
+# The ledger also keeps which stream a micro-batch belongs to.
+STORED_LEDGER_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("stream_id", T.StringType(), True)])
+
+
 class LedgerError(ValueError):
     """A ledger row lacks a required date."""
 
@@ -108,19 +112,21 @@ class Warehouse:
         return names + [prefix + "load_ledger"]
 
     # Ledger.
-    def read_ledger(self) -> DataFrame:
+    def read_ledger(self, with_stream: bool = False) -> DataFrame:
+        """All load records, with the id of the stream that loaded each (null for batch loads) on request."""
+        schema = STORED_LEDGER_SCHEMA if with_stream else LEDGER_SCHEMA
         if not path_exists(self.spark, self.ledger_path):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.ledger_path)
 
-    def append_ledger(self, rows: DataFrame) -> None:
+    def append_ledger(self, rows: DataFrame, stream_id: str | None = None) -> None:
         """Append load records after checking the two required dates (Parquet itself does not enforce them)."""
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
         missing = rows.where(F.col("data_date").isNull() | F.col("import_date").isNull()).take(1)
         if missing:
             raise LedgerError(f"ledger row without data_date or import_date: {missing[0].asDict()}")
-        rows.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        rows.withColumn("stream_id", F.lit(stream_id).cast("string")).write.mode("append").parquet(self.ledger_path)
 
     def seed_ledger(self, history: DataFrame) -> None:
         """Start a new deployment's ledger from earlier load history."""
-        history.select(*LEDGER_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        history.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self.ledger_path)

@@ -10,7 +10,6 @@ rows all moved to another day is emptied.  Replaying the same batch leaves the t
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,34 +62,15 @@ def merge(existing: DataFrame, batch: DataFrame, affected: DataFrame, spec: Repo
     return keep_latest(old_rows.unionByName(batch.select(*existing.columns)), spec)
 
 
-# Up to this many affected partitions are listed in a static partition filter, so the scan reads
-# only their folders; beyond it the stored rows are narrowed by a semi join on the partition columns.
-PARTITION_LIST_LIMIT = 20_000
-
-
-def partition_predicate(pairs: list, grain: list[str]):
-    """A filter on partition columns selecting exactly the listed (first, second) partition values."""
-    first, second = grain
-    by_first: dict = {}
-    for row in pairs:
-        by_first.setdefault(row[first], []).append(row[second])
-    terms = []
-    for value, days in by_first.items():
-        head = F.col(first).isNull() if value is None else F.col(first) == F.lit(value)
-        known = [d for d in days if d is not None]
-        tail = F.col(second).isin(known) if known else F.lit(False)
-        if len(known) < len(days):
-            tail = tail | F.col(second).isNull()
-        terms.append(head & tail)
-    return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
-
-
 def stored_rows_of(existing: DataFrame, affected: DataFrame, grain: list[str]) -> DataFrame:
-    """Stored rows of the affected partitions, read with partition pruning when the list is small."""
-    pairs = affected.select(*grain).limit(PARTITION_LIST_LIMIT + 1).collect()
-    if len(pairs) <= PARTITION_LIST_LIMIT:
-        return existing.where(partition_predicate(pairs, grain))
-    return null_safe_join(existing, affected.select(*grain), grain, "left_semi")
+    """Stored rows of the affected partitions; only folders of affected days are read.
+
+    The days are listed in a partition filter (the calendar bounds them), and a semi join picks the destinations.
+    """
+    days = [r.date for r in affected.select("date").distinct().collect()]
+    listed = F.col("date").isin([d for d in days if d is not None])
+    return null_safe_join(existing.where(listed | F.col("date").isNull() if None in days else listed),
+                          affected.select(*grain), grain, "left_semi")
 
 
 def partition_counts(existing: DataFrame, merged: DataFrame, affected: DataFrame, grain: list[str]) -> DataFrame:
@@ -118,8 +98,7 @@ def upsert(warehouse: Warehouse, batch: DataFrame, spec: ReportSpec) -> UpsertRe
         warehouse.write_partitions(keep_latest(batch, spec), spec)
         return UpsertResult(partitions_written=-1, partitions_emptied=0)
     existing = warehouse.read(spec)
-    destinations = [r.destination for r in batch.select("destination").distinct().collect()]
-    candidates = existing.where(F.col("destination").isin(destinations))
+    candidates = null_safe_join(existing, batch.select("destination").distinct(), ["destination"], "left_semi")
     affected = cut_lineage(plan_merge(candidates, batch, spec, PARTITIONS))
     old_rows = stored_rows_of(existing, affected, PARTITIONS)
     merged = cut_lineage(merge(existing, batch, affected, spec, PARTITIONS, old_rows=old_rows))

@@ -26,6 +26,9 @@ def build_session(master: str | None = None, app_name: str = "adtally", shuffle_
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # The response manifest and the app registry are broadcast up to this size, so that delivered rows are not
+        # shuffled by shard first and by key again.
+        "spark.sql.autoBroadcastJoinThreshold": "128m",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
@@ -91,15 +94,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly below a folder (empty when it does not exist)."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
-
-
-__all__ = ["build_session", "shared_dir", "new_run_dir", "cut_lineage", "local_path", "path_exists",
-           "list_files"]
+__all__ = ["build_session", "shared_dir", "new_run_dir", "cut_lineage", "local_path", "path_exists"]

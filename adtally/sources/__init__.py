@@ -1 +1 @@
-"""Readers for landed tables and files, and the executor-side fetch of detail reports."""
+"""Readers for landed tables and files."""
