@@ -39,7 +39,7 @@ class Model:
                     tables[size][gram][place[language]] += n * k
         self.tables = []
         for table in tables:
-            every = np.array([*table.values()]).reshape(-1, len(place))
+            every = np.array([*table.values()]).reshape(len(table), len(place))
             logs = np.log((every + 0.5) / (every.sum(0) + 0.5 * len(every) + 1))
             self.tables.append(dict(zip(table, logs.astype(np.float32))))
 
