@@ -10,6 +10,7 @@ after the others are written, so nothing that succeeded waits for a failed app.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from adtally.session import cut_lineage, new_run_dir
 from adtally.specs import AGGREGATE, DETAIL_REPORTS, REPORT_NAMES, spec_for
 
 AS_OF = dt.date(2026, 3, 30)
+DETAIL_BACKFILL_WINDOW = (dt.date(2026, 3, 12), dt.date(2026, 3, 20))
 BACKFILL_WINDOW = (dt.date(2026, 3, 5), dt.date(2026, 3, 12))
 
 STATUS_COLUMNS = ["report_name", "appKey", "start_date", "end_date", "status", "data_date", "rows_imported"]
@@ -168,6 +170,23 @@ def backfill_range(spark: SparkSession, folder: str) -> DataFrame:
     return run_load(spark, folder, AS_OF, start_override=start, end_override=end, raise_on_failure=False).status
 
 
+def backfill_detail_range(spark: SparkSession, folder: str) -> DataFrame:
+    """A requested reload of 2026-03-12 to 2026-03-20 of both detail reports, whose start is clamped to retention.
+
+    Per report and registered app: the window, what it loaded, the rows stored for it afterwards, and its watermark.
+    """
+    start, end = DETAIL_BACKFILL_WINDOW
+    run = run_load(spark, folder, AS_OF, start_override=start, end_override=end, reports=DETAIL_REPORTS, raise_on_failure=False)
+    stored = [run.warehouse.read(spec_for(name)).groupBy("appKey").agg(F.count("*").alias("stored"))
+              .withColumn("report_name", F.lit(name)) for name in DETAIL_REPORTS]
+    marks = W.last_loaded_date(run.warehouse.read_ledger(), Landed(spark, folder).registry)
+    keys = ["report_name", "appKey"]
+    out = null_safe_join(null_safe_join(run.status, reduce(DataFrame.unionByName, stored), keys, "left"),
+                         marks.select(*keys, "last_date"), keys, "left")
+    return out.select(*run.status.columns,
+                      F.when(F.col("status") == "loaded", F.col("stored")).otherwise(F.lit(0)).cast("bigint").alias("rows_stored"), "last_date")
+
+
 def restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     """A user-level run stopped before its ledger write, then rerun unchanged; returns the tables after."""
     landed = Landed(spark, folder)
