@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 16 << 20
-CACHED_WORDS = 1_000_000
+SLICE_BYTES = 8 << 20
+CACHED_WORDS = 300_000
 
 _UNEVEN_SPACES = r" [\s\v\x1c-\x1f\x{85}\p{Z}]|[\s\v\x1c-\x1f\x{85}\p{Z}] "
 _CLOSING = ".,;:!?%$&*#"

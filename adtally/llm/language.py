@@ -21,7 +21,7 @@ TRAINING_DOCUMENTS = 20_000
 WORDS_A_LANGUAGE = 20_000
 LONGEST = 4
 UNKNOWN = "und"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 class Model:
