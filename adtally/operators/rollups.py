@@ -334,3 +334,29 @@ def restatement_revenue_delta(typed_user: DataFrame, kept_user: DataFrame) -> Da
                             final, ["appKey", "date"], "left")
     return joined.select("appKey", "date", "pulls", "first_revenue", "final_revenue",
                          (F.col("final_revenue") - F.col("first_revenue")).alias("revenue_change"))
+
+
+def impression_sessions(impressions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per app and known device: impressions no more than ``gap_minutes`` after the one before.
+
+    Impressions without an event time are left out.
+    """
+    # A session window ends before its gap is over, so the gap is a microsecond longer than the pause allowed.
+    session = F.session_window("event_timestamp", f"{gap_minutes} minutes 1 microsecond")
+    timed = impressions.where(known_device() & F.col("event_timestamp").isNotNull())
+    return timed.groupBy("appKey", "advertising_id", session).agg(
+        F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end"),
+        F.count("*").alias("impressions"), zero_if_null(F.sum("revenue")).alias("revenue")).drop("session_window")
+
+
+def true_up_user_revenue(user_rows: DataFrame, aggregate_rows: DataFrame) -> DataFrame:
+    """User-level keys with their revenue, and that revenue scaled to the app's aggregate revenue of the day.
+
+    Revenue stays as it is where the aggregate report has none for the day or the user-level rows sum to 0.
+    """
+    day = ["appKey", "date"]
+    reported = aggregate_rows.groupBy(*day).agg(F.sum("revenue").alias("reported"))
+    measured = user_rows.groupBy(*day).agg(F.sum("revenue").alias("measured"))
+    scaled = F.try_divide(F.col("revenue") * F.col("reported"), F.col("measured"))
+    joined = null_safe_join(user_rows, null_safe_join(measured, reported, day, "left"), day, "left")
+    return joined.select(*USER_SPEC.key, "revenue", F.coalesce(scaled, "revenue").alias("adjusted_revenue"))

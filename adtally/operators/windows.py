@@ -50,18 +50,33 @@ def last_loaded_date(ledger: DataFrame, registry: DataFrame) -> DataFrame:
                               F.greatest("app_last", "report_last").alias("last_date"))
 
 
-def resolve_window(watermarks: DataFrame, as_of: dt.date, start_override: dt.date | None = None,
+def last_loaded_before_runs(ledger: DataFrame, registry: DataFrame, first_run: dt.date, last_run: dt.date) -> DataFrame:
+    """The watermark that each daily run found: one row per run_date and registered (report_name, appKey)."""
+    pairs = registered_pairs(registry).select("report_name", "appKey")
+    runs = pairs.withColumn("run_date", F.explode(date_spine(lit_date(first_run), lit_date(last_run))))
+    # A load shows from the first run after its day.
+    shows = F.greatest(lit_date(first_run), F.date_add(F.to_date("import_date"), 1))
+    loads = ledger.where(F.col("import_date").isNotNull()).groupBy("report_name", "appKey", shows.alias("run_date")).agg(
+        F.max("data_date").alias("app_last"))
+    of_reports = loads.where(F.col("appKey").isNull()).select("report_name", "run_date", F.col("app_last").alias("report_last"))
+    known = runs.join(loads, ["report_name", "appKey", "run_date"], "left").join(of_reports, ["report_name", "run_date"], "left")
+    so_far = Window.partitionBy("report_name", "appKey").orderBy("run_date")
+    return known.select("run_date", "report_name", "appKey", F.max(F.greatest("app_last", "report_last")).over(so_far).alias("last_date"))
+
+
+def resolve_window(watermarks: DataFrame, as_of: dt.date | Column, start_override: dt.date | None = None,
                    end_override: dt.date | None = None, retention_days: int = RETENTION_DAYS,
                    end_lag_days: int = END_LAG_DAYS) -> DataFrame:
     """Start, end, days cut by retention and status per (report_name, appKey).
 
     Overrides replace the watermark and the default end.  Detail reports start no earlier than
     ``as_of - retention_days``.  A reversed override is an error raised before anything runs; a
-    window emptied by the clamp or by a watermark past the end has status ``empty``.
+    window emptied by the clamp or by a watermark past the end has status ``empty``.  ``as_of`` may be
+    a column of ``watermarks``; a ``run_date`` column is kept.
     """
     if start_override and end_override and start_override > end_override:
         raise WindowError(f"start {start_override} is after end {end_override}")
-    as_of_col = lit_date(as_of)
+    as_of_col = as_of if isinstance(as_of, Column) else lit_date(as_of)
     default_end = F.date_sub(as_of_col, end_lag_days)
     raw_start = (lit_date(start_override) if start_override
                  else F.coalesce(F.col("last_date"), default_end))
@@ -70,7 +85,8 @@ def resolve_window(watermarks: DataFrame, as_of: dt.date, start_override: dt.dat
     is_detail = F.col("report_name").isin(*DETAIL_REPORTS)
     start = F.when(is_detail, F.greatest(raw_start, floor)).otherwise(raw_start)
     days_cut = F.when(is_detail, F.greatest(F.datediff(floor, raw_start), F.lit(0))).otherwise(F.lit(0))
-    out = watermarks.select("report_name", "appKey", start.alias("start_date"), end.alias("end_date"),
+    kept = [c for c in watermarks.columns if c == "run_date"]
+    out = watermarks.select(*kept, "report_name", "appKey", start.alias("start_date"), end.alias("end_date"),
                             days_cut.cast("int").alias("days_cut"))
     return out.withColumn("status", F.when(F.col("start_date") > F.col("end_date"), F.lit("empty"))
                           .otherwise(F.lit("ok")))

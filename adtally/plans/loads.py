@@ -22,12 +22,14 @@ from adtally.functions.payloads import OK
 from adtally.operators.joins import null_safe_join
 from adtally.operators.registry import route
 from adtally.operators.responses import classify_responses
+from adtally.operators.shards import read_user_shards
 from adtally.plans.inputs import Landed
 from adtally.plans.reference_sql import with_base
 from adtally.plans.tables import Warehouse, table_schema
 from adtally.plans.upsert import upsert
 from adtally.session import cut_lineage, new_run_dir
-from adtally.specs import AGGREGATE, IMPRESSION, USER, spec_for
+from adtally.sources.files import parse_shards
+from adtally.specs import AGGREGATE, IMPRESSION, USER, USER_SHARD_SCHEMA, spec_for
 
 
 log = logging.getLogger(__name__)
@@ -146,6 +148,19 @@ def load_user_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def load_shard_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Load user-level CSV shard files (``shard_uri``, ``content``) into day tables and return the stored rows.
+
+    The landed responses in ``folder`` say which app and day each shard belongs to; unlisted shards are not loaded.
+    """
+    landed, spec = Landed(spark, folder), spec_for(USER)
+    warehouse = Warehouse(spark, new_run_dir(spark, "load-shards"))
+    fields = [c for c in USER_SHARD_SCHEMA.fieldNames() if c != "shard_uri"]
+    typed = read_user_shards(landed.responses, parse_shards(files, fields))
+    load_batch(warehouse, typed, landed.registry, USER, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
+    return warehouse.read(spec).select(*table_schema(spec).fieldNames())
+
+
 # Incremental merges of later deliveries.
 
 UPSERT_SPLIT = dt.datetime(2026, 3, 25)

@@ -59,6 +59,17 @@ def approx_daily_devices(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_daily_devices(Landed(spark, folder).dedup_impressions())
 
 
+def impression_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of each device per app, split where it pauses for more than 30 minutes."""
+    return R.impression_sessions(Landed(spark, folder).dedup_impressions())
+
+
+def true_up_user_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """User-level revenue scaled so that each app's day adds up to its aggregate report."""
+    landed = Landed(spark, folder)
+    return R.true_up_user_revenue(landed.dedup_user_level(), landed.dedup_aggregate())
+
+
 def revenue_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly (Monday-start) revenue per app and its change from the week before."""
     return R.revenue_week_over_week(app_daily_revenue(spark, folder))
@@ -464,3 +475,26 @@ SELECT f.appKey, f.date, f.pulls, r.first_revenue, k.final_revenue, k.final_reve
 FROM firsts f
 LEFT JOIN first_rev r ON r.appKey IS NOT DISTINCT FROM f.appKey AND r.date IS NOT DISTINCT FROM f.date
 LEFT JOIN final_rev k ON k.appKey IS NOT DISTINCT FROM f.appKey AND k.date IS NOT DISTINCT FROM f.date""")
+
+IMPRESSION_SESSIONS_SQL = with_base("""
+WITH timed AS (
+  SELECT *, event_timestamp - lag(event_timestamp) OVER (PARTITION BY appKey, advertising_id ORDER BY event_timestamp)
+    > INTERVAL 30 MINUTE AS pause
+  FROM dedup_impressions
+  WHERE event_timestamp IS NOT NULL AND advertising_id <> '00000000-0000-0000-0000-000000000000'),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause) OVER (PARTITION BY appKey, advertising_id ORDER BY event_timestamp) AS session
+  FROM timed)
+SELECT appKey, advertising_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+  count(*) AS impressions, coalesce(sum(revenue), 0) AS revenue
+FROM numbered GROUP BY appKey, advertising_id, session""")
+
+TRUE_UP_USER_REVENUE_SQL = with_base("""
+WITH reported AS (SELECT appKey, date, sum(revenue) AS total FROM dedup_aggregate GROUP BY ALL),
+measured AS (SELECT appKey, date, sum(revenue) AS total FROM dedup_user GROUP BY ALL)
+SELECT u.ad_unit, u.advertising_id, u.advertising_id_type, u.user_id, u.segment, u.placement, u.ad_network, u.AB_Testing,
+  u.appKey, u.date, u.revenue,
+  CASE WHEN r.total IS NULL OR m.total = 0 THEN u.revenue ELSE u.revenue * r.total / m.total END AS adjusted_revenue
+FROM dedup_user u
+JOIN measured m ON m.appKey IS NOT DISTINCT FROM u.appKey AND m.date IS NOT DISTINCT FROM u.date
+LEFT JOIN reported r ON r.appKey IS NOT DISTINCT FROM u.appKey AND r.date IS NOT DISTINCT FROM u.date""")

@@ -6,12 +6,12 @@ import datetime as dt
 import tempfile
 
 from adtally.operators.dedup import dropped_keys
-from adtally.operators.rollups import approx_daily_devices, restatement_revenue_delta
+from adtally.operators.rollups import approx_daily_devices, impression_sessions, restatement_revenue_delta, true_up_user_revenue
 from adtally.plans import reports
 from adtally.plans.loads import ledger_rows, set_undated_aside
 from adtally.plans.tables import table_schema
 from adtally.sources.files import export_csv, read_csv_snapshot
-from adtally.specs import IMPRESSION_SPEC, LANDED_SCHEMAS, USER_SPEC
+from adtally.specs import AGGREGATE_SPEC, IMPRESSION_SPEC, LANDED_SCHEMAS, USER_SPEC
 
 DAY = dt.date(2026, 3, 1)
 FIRST, SECOND = dt.datetime(2026, 3, 3, 6), dt.datetime(2026, 3, 4, 6)
@@ -67,3 +67,27 @@ def test_app_without_any_day_is_set_aside(spark):
     assert [(r.appKey, r.data_date, r.rows_imported) for r in ledger.collect()] == [("x", DAY, 2)]
     assert sorted(r.advertising_id for r in kept.collect()) == ["a", "b"]
     assert table_schema(USER_SPEC).fieldNames()[:-1] == kept.columns
+
+
+def test_sessions_end_after_more_than_half_an_hour(spark):
+    def at(minute, second=0):
+        return dt.datetime(2026, 3, 1, 23, 0) + dt.timedelta(minutes=minute, seconds=second)
+
+    events = [(None, "d", at(0), 1.0), (None, "d", at(30), None), (None, "d", at(60, 1), 2.0), ("x", "d", at(61), None),
+              (None, None, at(0), 1.0), (None, "00000000-0000-0000-0000-000000000000", at(0), 1.0), ("x", "d", None, 1.0)]
+    blank = dict.fromkeys(IMPRESSION_SPEC.columns)
+    rows = [{**blank, "appKey": a, "advertising_id": d, "event_timestamp": t, "revenue": r} for a, d, t, r in events]
+    frame = spark.createDataFrame([tuple(x[f.name] for f in IMPRESSION_SPEC.schema.fields) for x in rows], IMPRESSION_SPEC.schema)
+    found = {tuple(r) for r in impression_sessions(frame).collect()}
+    assert found == {(None, "d", at(0), at(30), 2, 1.0), (None, "d", at(60, 1), at(60, 1), 1, 2.0), ("x", "d", at(61), at(61), 1, 0.0)}
+
+
+def test_user_revenue_adds_up_to_the_aggregate_report(spark):
+    users = user_rows(spark, ("a", 1.0, "x", DAY, FIRST), ("b", 3.0, "x", DAY, FIRST), ("c", None, "x", DAY, FIRST),
+                      ("a", 0.0, "zero", DAY, FIRST), ("a", 5.0, "silent", DAY, FIRST), ("a", 2.0, None, None, FIRST))
+    blank = dict.fromkeys(AGGREGATE_SPEC.columns)
+    totals = [("x", DAY, 6.0), ("x", DAY, 2.0), ("x", DAY, None), ("zero", DAY, 9.0), ("silent", DAY, None), (None, None, 1.0)]
+    rows = [{**blank, "appKey": a, "date": d, "revenue": r} for a, d, r in totals]
+    frame = spark.createDataFrame([tuple(x[f.name] for f in AGGREGATE_SPEC.schema.fields) for x in rows], AGGREGATE_SPEC.schema)
+    found = {(r.appKey, r.advertising_id): r.adjusted_revenue for r in true_up_user_revenue(users, frame).collect()}
+    assert found == {("x", "a"): 2.0, ("x", "b"): 6.0, ("x", "c"): None, ("zero", "a"): 0.0, ("silent", "a"): 5.0, (None, "a"): 1.0}

@@ -42,6 +42,14 @@ def test_shards_with_reordered_missing_and_extra_columns(spark):
     assert got == [(False, "video, rewarded", None, "0.25"), (True, "banner", "dev-1", "0.5")]
 
 
+def test_shards_keep_line_breaks_and_empty_text(spark):
+    path = tempfile.mkdtemp(prefix="shards-") + "/a.csv.gz"
+    with gzip.open(path, "wt", newline="") as out:
+        out.write('n,t\n1,"a\nb"\n2,""\n3,\n4,"say ""hi"", a\rb"\n5,NA\n6, 007 \n')
+    found = {r.n: r.t for r in scan_shards(spark, [path], ["n", "t"]).collect()}
+    assert found == {"1": "a\nb", "2": "", "3": None, "4": 'say "hi", a\rb', "5": "NA", "6": " 007 "}
+
+
 def test_aggregate_json_file_reads_as_records(spark):
     import json
 

@@ -37,6 +37,8 @@ CASES = [
     (R.reconcile_impression_user_level, R.RECONCILE_IMPRESSION_USER_LEVEL_SQL),
     (R.null_key_profile, R.NULL_KEY_PROFILE_SQL),
     (R.restatement_revenue_delta, R.RESTATEMENT_REVENUE_DELTA_SQL),
+    (R.impression_sessions, R.IMPRESSION_SESSIONS_SQL),
+    (R.true_up_user_revenue, R.TRUE_UP_USER_REVENUE_SQL),
 ]
 
 
