@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from adtally.functions.parsing import DATE_FORMAT
 from adtally.operators.responses import usable_aggregate_responses
-from adtally.specs import AGGREGATE_BREAKDOWNS, AGGREGATE_SPEC, STAT_RECORDS_SCHEMA
+from adtally.specs import AGGREGATE, AGGREGATE_BREAKDOWNS, AGGREGATE_SPEC, STAT_RECORDS_SCHEMA
 
 
 def flatten_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -30,14 +30,26 @@ def flatten_aggregate_records(responses: DataFrame, stat_records: DataFrame, kee
     return flatten_records(joined, ("response_id",) if keep_response else ())
 
 
-def records_from_bodies(responses: DataFrame) -> DataFrame:
-    """Aggregate records carried inside response bodies (a JSON array of records), shaped like ``stat_records``.
+def parse_bodies(responses: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The records inside each aggregate response's own JSON text (``response_id``, ``body``).
 
-    For landings that keep the aggregate report's JSON in the ``body`` column instead of a separate
-    records table.  Parsing stays in the JVM (``from_json``); a body that is not an array of
-    records yields no rows and is classified by the response verdicts.
+    One row per record with ``response_id``, ``import_time``, ``http_status``, ``accepted`` and ``record``.  A response
+    is accepted when its status is 200 and its text is an array of records; a rejected response, like an accepted
+    one with an empty array, has one row without a record.  A response without any text is rejected.
     """
     record = T.StructType([f for f in STAT_RECORDS_SCHEMA.fields if f.name != "response_id"])
-    parsed = responses.where(F.col("report_name") == "reporting_api").select(
-        "response_id", F.explode_outer(F.from_json("body", T.ArrayType(record))).alias("r"))
-    return parsed.where(F.col("r").isNotNull()).select("response_id", "r.*")
+    asked = (responses.where(F.col("report_name") == AGGREGATE)
+             .select("response_id", F.col("received_at").alias("import_time"), "http_status"))
+    parsed = asked.join(bodies.select("response_id", "body"), "response_id", "left").withColumn(
+        "records", F.from_json("body", T.ArrayType(record)))
+    # A lone object also parses as an array of one, hence the look at the first character.
+    accepted = ((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\[") & F.col("records").isNotNull()
+                & ~F.exists("records", lambda r: r.isNull()))
+    return (parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+            .select("response_id", "import_time", "http_status", "accepted",
+                    F.explode_outer(F.when(F.col("accepted"), F.col("records"))).alias("record")))
+
+
+def flatten_bodies(parsed: DataFrame) -> DataFrame:
+    """The 24 report columns for every element of every record found by :func:`parse_bodies`."""
+    return flatten_records(parsed.where(F.col("record").isNotNull()).select("import_time", "record.*"))

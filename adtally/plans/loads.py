@@ -19,6 +19,7 @@ from pyspark.storagelevel import StorageLevel
 
 from adtally.functions.dates import lit_ntz
 from adtally.functions.payloads import OK
+from adtally.operators.aggregate_records import flatten_bodies, parse_bodies
 from adtally.operators.joins import null_safe_join
 from adtally.operators.registry import route
 from adtally.operators.responses import classify_responses
@@ -26,7 +27,7 @@ from adtally.operators.shards import read_user_shards
 from adtally.plans.inputs import Landed
 from adtally.plans.reference_sql import with_base
 from adtally.plans.tables import Warehouse, table_schema
-from adtally.plans.upsert import upsert
+from adtally.plans.upsert import upsert, withdraw
 from adtally.session import cut_lineage, new_run_dir
 from adtally.sources.files import parse_shards
 from adtally.specs import AGGREGATE, IMPRESSION, USER, USER_SHARD_SCHEMA, spec_for
@@ -147,6 +148,23 @@ def load_user_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def load_report_json(spark: SparkSession, folder: str, bodies: DataFrame) -> DataFrame:
+    """Load the aggregate report from its responses' JSON texts (``response_id``, ``body``) and return the stored rows.
+
+    The landed responses in ``folder`` give each text's status and arrival.  A failed or unreadable response is
+    named in the log and the others load.
+    """
+    landed, spec = Landed(spark, folder), spec_for(AGGREGATE)
+    warehouse = Warehouse(spark, new_run_dir(spark, "load-json"))
+    parsed = cut_lineage(parse_bodies(landed.responses, bodies))
+    rejected = parsed.where(~F.col("accepted")).select("response_id", "http_status").distinct().orderBy("response_id")
+    names = [f"response {r.response_id} (status {r.http_status})" for r in rejected.collect()]
+    if names:
+        log.warning("%s: rejected: %s", AGGREGATE, "; ".join(names))
+    load_batch(warehouse, flatten_bodies(parsed), landed.registry, AGGREGATE,
+               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
+    return warehouse.read(spec).select(*table_schema(spec).fieldNames())
+
 
 def load_shard_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """Load user-level CSV shard files (``shard_uri``, ``content``) into day tables and return the stored rows.
@@ -182,6 +200,20 @@ def upsert_latest(spark: SparkSession, folder: str, split: dt.datetime = UPSERT_
     return warehouse.read(spec).select(*table_schema(spec).fieldNames())
 
 
+WITHDRAWN_DAYS = (dt.date(2026, 3, 20), dt.date(2026, 3, 30))
+
+
+def withdraw_deliveries(spark: SparkSession, folder: str, days: tuple[dt.date, ...] = WITHDRAWN_DAYS) -> DataFrame:
+    """Impression tables after all deliveries received on ``days`` are taken back out of a full load.
+
+    A key kept from such a delivery returns to its newest other version, or disappears if it has none.
+    """
+    warehouse, landed, spec = full_load(spark, folder, IMPRESSION), Landed(spark, folder), spec_for(IMPRESSION)
+    deliveries = route(landed.typed_impressions(), landed.registry, IMPRESSION)
+    withdraw(warehouse, deliveries, F.to_date("import_time").isin(*days), spec)
+    return warehouse.read(spec).select(*table_schema(spec).fieldNames())
+
+
 def affected_partitions(spark: SparkSession, folder: str, day: dt.date = LATE_BATCH_DAY) -> DataFrame:
     """The (app, day) partitions a batch received on ``day`` must rewrite, with row counts before and after."""
     from adtally.plans.upsert import merge, partition_counts, plan_merge
@@ -214,6 +246,9 @@ LOAD_AGGREGATE_REPORT_SQL = with_base("SELECT * FROM loaded_aggregate")
 
 LOAD_IMPRESSION_REPORT_SQL = with_base("SELECT * FROM loaded_impressions")
 
+WITHDRAW_DELIVERIES_SQL = LOAD_IMPRESSION_REPORT_SQL.replace(
+    "report_responses", "(SELECT * FROM report_responses WHERE received_at::DATE NOT IN ('2026-03-20', '2026-03-30'))")
+
 LOAD_USER_REPORT_SQL = with_base("SELECT * FROM loaded_user")
 
 EXPORT_BATCH_CSV_SQL = with_base("SELECT * EXCLUDE (destination) FROM loaded_user")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import lit_ntz
@@ -102,6 +102,11 @@ def upsert(warehouse: Warehouse, batch: DataFrame, spec: ReportSpec) -> UpsertRe
     affected = cut_lineage(plan_merge(candidates, batch, spec, PARTITIONS))
     old_rows = stored_rows_of(existing, affected, PARTITIONS)
     merged = cut_lineage(merge(existing, batch, affected, spec, PARTITIONS, old_rows=old_rows))
+    return replace_partitions(warehouse, merged, affected, spec)
+
+
+def replace_partitions(warehouse: Warehouse, merged: DataFrame, affected: DataFrame, spec: ReportSpec) -> UpsertResult:
+    """Store ``merged``, all rows of the ``affected`` partitions, and empty those it has no row for."""
     emptied = null_safe_join(affected, merged.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
     emptied_folders = []
     if emptied.take(1):
@@ -112,3 +117,19 @@ def upsert(warehouse: Warehouse, batch: DataFrame, spec: ReportSpec) -> UpsertRe
     warehouse.clear_partitions(emptied_folders, spec)
     return UpsertResult(partitions_written=affected.count() - len(emptied_folders),
                         partitions_emptied=len(emptied_folders))
+
+
+def withdraw(warehouse: Warehouse, deliveries: DataFrame, withdrawn: Column, spec: ReportSpec) -> UpsertResult:
+    """Take the rows that meet ``withdrawn`` out of the stored table and restore what they had replaced.
+
+    ``deliveries`` are all routed deliveries of the report.  Only keys whose stored row is withdrawn are looked up
+    there, and only the partitions that lose or regain a row are rewritten.  A condition that is null keeps the row.
+    """
+    gone = F.coalesce(withdrawn, F.lit(False))
+    existing = warehouse.read(spec)
+    lost = cut_lineage(existing.where(gone).select(*spec.key, *[c for c in PARTITIONS if c not in spec.key]))
+    older = null_safe_join(deliveries.where(~gone), lost.select(*spec.key).distinct(), list(spec.key), "left_semi")
+    restored = cut_lineage(keep_latest(older.select(*existing.columns), spec))
+    affected = cut_lineage(lost.select(*PARTITIONS).union(restored.select(*PARTITIONS)).distinct())
+    kept = stored_rows_of(existing, affected, PARTITIONS).where(~gone)
+    return replace_partitions(warehouse, cut_lineage(kept.unionByName(restored)), affected, spec)

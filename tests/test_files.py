@@ -78,19 +78,21 @@ def test_aggregate_json_file_reads_as_records(spark):
 def test_records_from_response_bodies(spark):
     import json
 
-    from adtally.operators.aggregate_records import records_from_bodies
+    from adtally.operators.aggregate_records import flatten_bodies, parse_bodies
     from adtally.specs import REPORT_RESPONSES_SCHEMA
 
     at = dt.datetime(2026, 3, 3, 5, 10, 0)
-    record = {"date": "2026-03-01", "appKey": "app1", "platform": "iOS", "adUnits": "Banner", "att": "Other",
-              "idfa": "Unavailable", "abTest": "B", "instanceName": "Default", "instanceId": "0",
-              "bundleId": "com.example", "appName": "Idle, \"Quest\"", "providerName": "Net",
-              "data": [{"countryCode": "NA", "revenue": 0.5, "impressions": 10.0}]}
-    responses = spark.createDataFrame([
-        (1, "reporting_api", None, None, dt.date(2026, 3, 1), dt.date(2026, 3, 1), at, 200, json.dumps([record, record])),
-        (2, "reporting_api", None, None, dt.date(2026, 3, 1), dt.date(2026, 3, 1), at, 200, "[{\"date\": "),
-        (3, "reporting_api", None, None, dt.date(2026, 3, 1), dt.date(2026, 3, 1), at, 200, None),
-    ], REPORT_RESPONSES_SCHEMA)
-    rows = records_from_bodies(responses).collect()
-    assert len(rows) == 2 and {r.response_id for r in rows} == {1}
-    assert rows[0].appName == 'Idle, "Quest"' and rows[0].data[0].countryCode == "NA"
+    record = {"date": "2026-03-01", "appKey": "app1", "platform": "iOS", "appName": "Idle, \"Quest\"\n",
+              "data": [{"countryCode": "NA", "revenue": 0.5, "impressions": 10.0}, {"countryCode": "US"}]}
+    # Made-up answers: two good ones, then a cut-off array, an error, a lone record, a failed status, a list of numbers.
+    texts = [json.dumps([record, {**record, "data": None}]), " []", "[{\"date\": ", "{\"code\": null}", json.dumps(record),
+             json.dumps([record]), "[1, 2]"]
+    responses = spark.createDataFrame(
+        [(k, "reporting_api", None, None, None, None, at, 500 if k == 5 else 200, None) for k in range(len(texts) + 1)],
+        REPORT_RESPONSES_SCHEMA)
+    parsed = parse_bodies(responses, spark.createDataFrame(list(enumerate(texts)), "response_id bigint, body string"))
+    assert {r.response_id for r in parsed.where("accepted").collect()} == {0, 1}
+    assert {r.response_id for r in parsed.where("not accepted").collect()} == {2, 3, 4, 5, 6, 7}
+    rows = flatten_bodies(parsed).collect()
+    assert sorted((r.countryCode or "", r.revenue) for r in rows) == [("", None), ("NA", 0.5), ("US", None)]
+    assert {(r.appName, r.import_time, r.date) for r in rows} == {("Idle, \"Quest\"\n", at, dt.date(2026, 3, 1))}

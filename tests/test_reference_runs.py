@@ -1,16 +1,17 @@
-"""Scheduled runs, backfills and restarts agree with their reference SQL."""
+"""Scheduled runs, backfills, restarts and withdrawals agree with their reference SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from adtally.plans import runs
+from adtally.plans import loads, runs
 from tests.compare import assert_same_rows
 
 CASES = [
     (runs.incremental_load, runs.INCREMENTAL_LOAD_SQL),
     (runs.backfill_range, runs.BACKFILL_RANGE_SQL),
     (runs.restart_after_failure, runs.RESTART_AFTER_FAILURE_SQL),
+    (loads.withdraw_deliveries, loads.WITHDRAW_DELIVERIES_SQL),
 ]
 
 

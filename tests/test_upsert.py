@@ -6,9 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 
 from adtally.plans.tables import Warehouse, table_schema
-from adtally.plans.upsert import upsert
+from adtally.plans.upsert import upsert, withdraw
 from adtally.specs import IMPRESSION_SPEC, USER_SPEC
 
 T1 = dt.datetime(2026, 3, 3, 6, 0, 0)
@@ -51,6 +52,25 @@ def test_impression_moving_to_next_day_empties_the_old_day(spark):
     assert sorted(map(tuple, warehouse.read(IMPRESSION_SPEC).collect())) == sorted(map(tuple, rows))
 
 
+def test_withdrawn_delivery_gives_back_what_it_replaced(spark):
+    schema = table_schema(IMPRESSION_SPEC)
+    d1, d2, d3 = dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    at = dt.datetime(2026, 3, 1, 23, 59, 58)
+    good = [impression(at, "moved", 0.1, d1, T1), impression(at, None, 0.2, d1, T1), impression(at, "kept", 0.3, d3, T1)]
+    faulty = [impression(at, "moved", 9.0, d2, T2), impression(at, None, 9.0, d1, T2), impression(at, "only", 9.0, d2, T2)]
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="withdraw-"))
+    deliveries = spark.createDataFrame(good + faulty, schema)
+    upsert(warehouse, deliveries, IMPRESSION_SPEC)
+    untouched = {p: m for p, m in files_under(warehouse.table_path(IMPRESSION_SPEC)).items() if "date=2026-03-03" in p}
+    for emptied in (1, 0):
+        result = withdraw(warehouse, deliveries, F.col("import_time") == F.lit(T2), IMPRESSION_SPEC)
+        assert result.partitions_emptied == emptied
+        assert sorted(map(repr, warehouse.read(IMPRESSION_SPEC).collect())) == sorted(
+            map(repr, spark.createDataFrame(good, schema).collect()))
+    after = files_under(warehouse.table_path(IMPRESSION_SPEC))
+    assert untouched and {p: m for p, m in after.items() if "date=2026-03-03" in p} == untouched
+
+
 def user(device, revenue, day, imported):
     return ("banner", device, "gaid", None, None, "main", "net_a", "A", 1, revenue, "app1", day, imported, "usr_app1")
 
