@@ -35,10 +35,12 @@ SCHEMA = "shard int, chunk int, n_ids long, width int, planes array<binary>, doc
 def to_planes(ids: np.ndarray) -> list[bytes]:
     """Compressed bit planes of unsigned 32-bit ids."""
     width = int(ids.max()).bit_length() if len(ids) else 0
-    padded = np.zeros(-(-len(ids) // BLOCK) * BLOCK, np.uint32)
+    padded = np.zeros(-(-len(ids) // BLOCK) * BLOCK, "<u4")
     padded[: len(ids)] = ids
+    # byte b of every id, side by side; packbits takes any value but 0 as a set bit
+    parts = [np.ascontiguousarray(padded.view(np.uint8)[b::4]) for b in range(-(-width // 8))]
     compress = zstandard.ZstdCompressor(level=LEVEL).compress
-    return [compress(np.packbits((padded >> np.uint32(k)).astype(np.uint8) & 1, bitorder="little").tobytes()) for k in range(width)]
+    return [compress(np.packbits(parts[k // 8] & np.uint8(1 << k % 8), bitorder="little").tobytes()) for k in range(width)]
 
 
 def from_planes(planes: list[bytes], n: int) -> np.ndarray:
