@@ -2,9 +2,10 @@
 
 DataFrame functions only.  A normalised line (lower case, single spaces, no outer space) is boilerplate where
 more than LINE_LIMIT different documents of one host hold it.  Copies of one document must not make its lines
-boilerplate, so documents are told apart by a min-hash of their word windows: a line counts each min-hash once,
-and is only removed if most documents that hold it differ.  A document that keeps fewer than LEAST_WORDS words is
-depleted.
+boilerplate, also if the copies carry different notices.  So lines in more than LINE_LIMIT documents with different
+lines are candidates, and documents that hold a candidate count once for each set of lines besides all candidates.
+Documents that differ in any other line are different, however alike they are.  A document that keeps fewer than
+LEAST_WORDS words is depleted.
 """
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -66,13 +67,18 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _joint(hashes: Column) -> Column:
+    """One hash of a set of hashes; that of a part, XORed with it, gives the hash of the rest."""
+    return F.aggregate(F.array_distinct(hashes), F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
+
+
 def _row_key() -> list[Column]:
     """Two hashes that tell rows apart by doc_id and text; rows equal in both are judged alike."""
     return [F.xxhash64("doc_id", "text").alias("key"), F.hash("text", "doc_id").alias("key2")]
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, source, the text's counts, `content` (a min-hash of its windows) and its lines' hashes and words."""
+    """Per row: doc_id, source, the text's counts, its lines' hashes and words, and `content` (a hash of the set of lines)."""
     text = F.coalesce("text", F.lit(""))
     full = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACES}]"))
     docs = docs.select("doc_id", "source", "text", _words(text).alias("words"), full.alias("full"))
@@ -86,24 +92,32 @@ def measure(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("full") - F.size(F.array_distinct("full"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.xxhash64(text)).alias("content"),
         F.transform("full", lambda x: _bound(_normal(x), lambda y: F.struct(F.xxhash64(y).alias("line"), F.size(F.split(y, " ")).alias("words")))).alias("lines"),
-    )
+    ).withColumn("content", _joint(F.col("lines.line")))
 
 
-def boilerplate(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """(source, line) of the lines that more than `limit` different documents of a source hold."""
-    held = measured.select("source", "content", F.explode(F.array_distinct("lines.line")).alias("line"))
+def _widespread(lines: DataFrame, limit: int) -> DataFrame:
+    """(host, common) of the lines that a source holds with more than `limit` different contents."""
     return (
-        held.groupBy("source", "line", "content")
-        .agg(F.count("*").alias("documents"))
-        .groupBy("source", "line")
-        .agg(F.count("*").alias("different"), F.sum("documents").alias("documents"))
-        .where((F.col("different") > limit) & (2 * F.col("different") > F.col("documents")))
-        .select(F.col("source").alias("host"), F.col("line").alias("common"))
+        lines.select("source", "line", "content")
+        .distinct()
+        .groupBy(F.col("source").alias("host"), F.col("line").alias("common"))
+        .count()
+        .where(F.col("count") > limit)
+        .drop("count")
     )
 
 
+def boilerplate(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
+    """row, line and words of every boilerplate line in the measured rows."""
+    is_common = F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common"))
+    lines = measured.select("row", "source", "content", F.explode("lines").alias("x")).select("row", "source", "content", "x.*")
+    held = lines.join(_widespread(lines, limit), is_common).groupBy("row", "source", "content").agg(F.collect_list(F.struct("line", "words")).alias("held"))
+    rest = F.col("content").bitwiseXOR(_joint(F.col("held.line"))).alias("content")
+    candidates = cut_lineage(held.select("row", "source", rest, F.explode("held").alias("x")).select("row", "source", "content", "x.*"))
+    return candidates.join(_widespread(candidates, limit), is_common).select("row", "line", "words")
+
+
 def judge(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """One row per row of docs: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     n_words_left (outside boilerplate lines), kept, removed (hashes of its boilerplate lines), and the row's keys.
@@ -113,13 +127,7 @@ def judge(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     host.  Repeated rows are judged alike; columns other than doc_id, source and text are ignored.
     """
     measured = cut_lineage(measure(docs).withColumn("row", F.monotonically_increasing_id()))
-    lines = measured.select("row", "source", F.explode("lines").alias("x")).select("row", "source", "x.*")
-    common = boilerplate(measured, limit)
-    lost = (
-        lines.join(common, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common")))
-        .groupBy("row")
-        .agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed"))
-    )
+    lost = boilerplate(measured, limit).groupBy("row").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return (
         measured.drop("lines", "content", "source")

@@ -91,6 +91,17 @@ def test_boilerplate_lines_and_their_documents(spark):
     assert not any(common in t for t in kept.values()) and kept[23] == copied
 
 
+def test_boilerplate_in_copies_and_on_pages_that_are_mostly_notice(spark):
+    notice, footer, banner = prose(60), "All about our shop", "Read our offers of the week"
+    pages = [f"{prose(30)}\n{footer}" for _ in range(12)]
+    copied = f"{prose(40)}\n{footer}"
+    texts = [*(f"{notice}\n{prose(16)}" for _ in range(30)), *pages * 3, *[copied] * 60, *(f"{copied}\n{banner} {i}" for i in range(5))]
+    docs = spark.createDataFrame([(i, t, "en", "h", "x") for i, t in enumerate(texts)], SCHEMA)
+    kept = {r.doc_id: r.text for r in quality_rules.keep_good_documents(docs, limit=10).collect()}
+    assert [*sorted(kept)] == [*range(30, len(texts))]
+    assert not any(footer in t for t in kept.values()) and kept[70] == copied.split("\n")[0]
+
+
 def test_mix_reaches_targets(spark):
     texts = [prose(20 + i % 30) for i in range(600)] + ODD
     docs = spark.createDataFrame([(i, t, "en", [None, "a", "b", "c"][i % 4 if i % 2 else 1], "x") for i, t in enumerate(texts)], SCHEMA)
