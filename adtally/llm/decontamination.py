@@ -1,10 +1,12 @@
-"""Benchmark decontamination: documents that hold a test item's question and answer.
+"""Benchmark decontamination: documents that hold a test item.
 
 Test items are indexed for BM25 in pieces of at most PIECE words.  Every document is cut into overlapping
 passages, each passage is a query, and every piece that scores at least LEAST_SCORE of what its own text would
 score is retrieved.  As in block-max WAND, the greatest gains of a term, first in the whole index and then in
 each block of pieces, rule out passages and blocks before any posting is scored.  A retrieved item counts if
-the document holds OVERLAP of the five-word shingles of its question, and of its answer (its last sentence).
+the document holds OVERLAP of the five-word shingles of the whole item, and also of its reply where the item asks
+something and replies to it.  It counts as well if that share of its last sentence and of the text before it are
+held, in whatever places.
 
 The index of one block of items is broadcast; a block holds about BLOCK_CHARS characters of items, and every
 document is matched with every block.
@@ -29,12 +31,21 @@ BLOCK_CHARS = 16_000_000
 PIECES_A_BLOCK = 64
 
 
+_REPLY = re.compile(r"\?\s+|\n\s*(?:answer|a):", re.IGNORECASE)
+
+
 def _parts(text: str) -> tuple[str, str]:
-    """Question and answer: all but the last sentence, and the last one; a single sentence is both."""
+    """All but the last sentence, and the last one; a single sentence is both."""
     ends = [m.end() for m in re.finditer(r"[.!?]+\s+|\n+", text.rstrip())]
     return (text[: ends[-1]], text[ends[-1] :]) if ends else (text, text)
 
 
+def _reply(text: str) -> str:
+    """What follows the last question mark or answer label; nothing in plain prose."""
+    ends = [m.end() for m in _REPLY.finditer(text)]
+    return text[ends[-1] :] if ends else ""
+
+
 def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """first[0], first[0] + 1, ... for sizes[0] numbers, then the same for the next."""
     return np.repeat(first - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
@@ -46,7 +57,9 @@ class ItemIndex:
     def __init__(self, item_ids: list, texts: list[str]):
         self.items = item_ids
         parts = [_parts(t) for t in texts]
-        self.shingles = [self._distinct([q for q, _ in parts]), self._distinct([a for _, a in parts])]
+        whole, reply = self._distinct(texts), self._distinct([_reply(t) for t in texts])
+        reply = [r if len(r) else w for r, w in zip(reply, whole)]
+        self.shingles = [self._distinct([q for q, _ in parts]), self._distinct([a for _, a in parts]), whole, reply]
         words, cuts = word_hashes(pa.array(texts, pa.string()), True)
         counts = np.diff(cuts)
         per_item = -(-counts // PIECE)
@@ -61,8 +74,8 @@ class ItemIndex:
         length = np.bincount(piece_of, minlength=n)
         idf = np.log1p((n - df + 0.5) / (df + 0.5))
         gain = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[piece] / max(length.mean() if n else 1, 1)))
-        whole = np.bincount(piece, gain, minlength=n)
-        self.gain = gain / (LEAST_SCORE * whole[piece])
+        full = np.bincount(piece, gain, minlength=n)
+        self.gain = gain / (LEAST_SCORE * full[piece])
         self.piece, self.cuts = piece, np.searchsorted(term, np.arange(len(self.terms) + 1))
         blocks = n // PIECES_A_BLOCK + 1
         of_block = term * blocks + piece // PIECES_A_BLOCK  # ascending, as pieces ascend within a term
@@ -92,8 +105,8 @@ class ItemIndex:
             found[item] = max(found.get(item, 0), float(scores[piece]) * LEAST_SCORE)
         return found
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
-        """(row, item, score, question overlap, answer overlap) of all verified matches."""
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float, float]]:
+        """(row, item, score, question overlap, answer overlap, item overlap) of all verified matches."""
         words, cuts = word_hashes(texts, True)
         if not len(words) or not len(self.terms):
             return
@@ -121,9 +134,11 @@ class ItemIndex:
             for part in self.shingles:
                 wanted = part[item]
                 # a part of fewer words than a shingle is one short shingle
-                shares.append(max((float(np.isin(wanted, have).mean()) for have in (wide.values() if len(wanted) == 1 else [wide[SHINGLE]])), default=0.0))
-            if min(shares) >= OVERLAP:
-                yield row, item, score, shares[0], shares[1]
+                haves = wide.values() if len(wanted) == 1 else [wide[SHINGLE]] * (len(wanted) > 0)
+                shares.append(max((float(np.isin(wanted, have).mean()) for have in haves), default=0.0))
+            question, answer, whole, reply = shares
+            if min(question, answer) >= OVERLAP or min(whole, reply) >= OVERLAP:
+                yield row, item, score, question, answer, whole
 
 
 def _indexes(items: DataFrame) -> Iterator[ItemIndex]:
@@ -142,24 +157,25 @@ def _finder(shared, item_type: pa.DataType):
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 found = [*index.search(texts)]
-                row, item, *shares = zip(*found) if found else [()] * 5
+                row, item, *shares = zip(*found) if found else [()] * 6
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array([first + r for r in row], pa.int64())), pa.array([index.items[i] for i in item], item_type)]
                     + [pa.array(x, pa.float64()) for x in shares],
-                    names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
+                    names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "item_overlap"],
                 )
 
     return find
 
 
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """doc_id, item_id, score (share of the item's own score), question_overlap and answer_overlap of every match.
+    """doc_id, item_id, score (share of the item's own score), and of every match the shares of shingles held:
+    question_overlap (all but the last sentence), answer_overlap (the last sentence) and item_overlap (the whole item).
 
     docs needs doc_id and text, items item_id (a whole number) and text.  ASCII white space and punctuation separate
     words, and A-Z count as a-z.  Null, empty and blank texts match nothing; repeated rows each get their matches; without
     items the result is empty.
     """
-    schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
+    schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, item_overlap double"
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = spark.createDataFrame([], schema)

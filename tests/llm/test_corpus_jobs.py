@@ -119,7 +119,7 @@ def test_targets_stop_at_three_times_the_size(spark):
 
 
 def test_leaks_need_question_and_answer(spark):
-    items = [prose(60) + " Well. " + prose(6), prose(150), "short question? yes"]
+    items = [prose(60) + " Well? " + prose(6), prose(150), "short question? yes"]
     question = items[0][: items[0].index("Well")]
     texts = [*ODD, prose(90) + " " + items[0].upper() + "*** " + prose(90), question, prose(300) + "\n" + items[1], items[2], prose(400)]
     table_ = spark.createDataFrame([*enumerate(items), (9, None), (10, "")], "item_id long, text string")
@@ -128,6 +128,15 @@ def test_leaks_need_question_and_answer(spark):
     assert decontamination.without_leaks(table(spark, texts), table_).count() == len(texts) - 3
 
 
+def test_leaks_of_plain_prose_with_a_changed_end(spark):
+    item = prose(54) + " " + prose(6) + "."
+    changed = item.split()
+    changed[-3] = "other"
+    texts = [prose(90) + " " + item.rsplit(". ", 1)[0], " ".join(changed) + " " + prose(90), " ".join(item.split()[:40])]
+    found = decontamination.leaks(table(spark, texts), spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {0, 1} and all(r.item_overlap >= 0.8 for r in found)
+
+
 def test_repeated_passages_stay_in_the_first_document(spark):
     passage = prose(60) + "."
     texts = [*ODD, "Start here. " + passage, prose(50) + ". " + passage + " " + prose(50), passage, prose(80)]
