@@ -11,7 +11,7 @@ from .language import fit, held_out, identify
 from .licenses import scan_licenses
 from .mixing import mix, words
 from .quality_rules import judge
-from .repeated_passages import repeated_spans
+from .repeated_passages import cleaned_texts
 from .token_counts import token_counts
 from .token_files import token_digests, write_token_files
 from .toxicity import learn, score
@@ -55,8 +55,8 @@ def encode_and_digest(docs: DataFrame) -> DataFrame:
 
 
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with sentences that an earlier document holds in a run, with those runs and documents."""
-    return repeated_spans(spark.read.parquet(f"{folder}/documents.parquet")).drop("key")
+    """All documents without the sentences that an earlier document holds in a run, with those runs and documents."""
+    return cleaned_texts(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

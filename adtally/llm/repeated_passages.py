@@ -83,25 +83,43 @@ def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     )
 
 
+def _without(text: str, spans: list[dict]) -> str:
+    words = find_words(pa.array([text]))
+    first, _ = _sentences(words)
+    starts = np.append(words.starts[first], len(words.data))
+    gone = np.zeros(len(first), bool)
+    for s in spans:
+        gone[s["first"] : s["last"] + 1] = True
+    raw = text.encode()
+    return (raw[: starts[0]] + b"".join(raw[starts[k] : starts[k + 1]] for k in np.flatnonzero(~gone))).decode()
+
+
 def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
-            if spans:
-                words = find_words(pa.array([text]))
-                first, _ = _sentences(words)
-                starts = np.append(words.starts[first], len(words.data))
-                gone = np.zeros(len(first), bool)
-                for s in spans:
-                    gone[s["first"] : s["last"] + 1] = True
-                raw = text.encode()
-                text = (raw[: starts[0]] + b"".join(raw[starts[k] : starts[k + 1]] for k in np.flatnonzero(~gone))).decode()
-            out.append(text)
-        yield batch.drop_columns(["_spans"]).set_column(batch.schema.get_field_index("text"), "text", pa.array(out, pa.string()))
+        spans = batch.column("_spans").to_pylist()
+        if any(spans):
+            out = [_without(t, s) if s else t for t, s in zip(batch.column("text").to_pylist(), spans)]
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(out, batch.schema.field("text").type))
+        yield batch
+
+
+def _cleaned(docs: DataFrame, least_words: int) -> DataFrame:
+    """docs without the sentences of repeated spans, with the columns _spans and _first_doc_ids of `repeated_spans`."""
+    spans = repeated_spans(docs, least_words)
+    spans = spans.select(*[F.col(c).alias(f"_{c}") for c in spans.columns])
+    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_doc_id", "_key")
+    return joined.mapInArrow(_remover, joined.schema)
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """docs without the sentences of repeated spans; all rows and other columns stay."""
-    spans = repeated_spans(docs, least_words).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    return joined.select(*docs.columns, "_spans").mapInArrow(_remover, docs.schema)
+    return _cleaned(docs, least_words).select(*docs.columns)
+
+
+def cleaned_texts(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """doc_id, text without the sentences of repeated spans, spans and first_doc_ids for each row of docs.
+
+    spans and first_doc_ids are those of `repeated_spans`, and null where nothing was removed.
+    """
+    cleaned = _cleaned(docs.select("doc_id", "text"), least_words)
+    return cleaned.select("doc_id", "text", F.col("_spans").alias("spans"), F.col("_first_doc_ids").alias("first_doc_ids"))

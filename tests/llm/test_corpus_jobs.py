@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.llm import decontamination, jaccard_join, language, licenses, mixing, quality_rules, repeated_passages, token_counts, token_files, toxicity
+from adtally.llm import decontamination, jaccard_join, language, licenses, mixing, quality_rules, queries, repeated_passages, token_counts, token_files, toxicity
 from adtally.llm.signature_tree import links
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string"
@@ -147,6 +147,14 @@ def test_repeated_passages_stay_in_the_first_document(spark):
     assert {r.doc_id: r.first_doc_ids for r in repeated_passages.repeated_spans(docs).collect()} == {9: [8], 10: [8]}
 
 
+def test_passage_job_returns_all_documents_cleaned(spark, tmp_path):
+    passage = prose(60) + "."
+    texts = [*ODD, passage, "An own start here. " + passage]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.text, r.first_doc_ids) for r in queries.passage_repeats(spark, str(tmp_path)).collect()}
+    assert found == {**{i: (t, None) for i, t in enumerate(texts)}, 9: ("An own start here. ", [8])}
+
+
 TEXTS = [*ODD, "a  b", " lead", "tail ", "it's,'s. don't", "The<|endoftext|>. x", "No.1, 23.5! ok?!", "İ. ß; ǅ,", "éx á. b", prose(500)]
 
 
