@@ -213,3 +213,16 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     frame = spark.createDataFrame([(i, p, t) for i, (p, t) in enumerate(files)], "doc_id long, path string, text string")
     found = {r.doc_id: (r.license, r.inherited_from) for r in licenses.scan_licenses(frame).collect()}
     assert found == {0: ("MIT", None), 1: ("GPL-3.0", None), 2: ("MIT", ""), 3: ("GPL-3.0", "a/b"), 4: ("MIT", None), 5: (None, None), 6: ("MIT", "")}
+
+
+def test_licences_below_copyright_notices():
+    """Holders here are made up for the test."""
+    texts = dict(licenses.long_texts()[len(licenses.HEADERS) :])
+    known = licenses.Templates(licenses.TEMPLATES, licenses.long_texts())
+    notice = "Copyright 2014 The Example Authors. All rights reserved."
+    chromium = f"// {notice}\n// Use of this source code is governed by a BSD-style license that can be\n// found in the LICENSE file.\nint x;"
+    assert known.match(chromium)[0] == "BSD-3-Clause" and known.match(notice + "\n" + prose(50))[0] == "all-rights-reserved"
+    assert {n: known.match(f"{notice}\n\n{t}\n{prose(300)}")[0] for n, t in texts.items()} == {n: n for n in texts}
+    headers = {n: "# " + t.replace(" the ", " the\n# ") for n, t in licenses.HEADERS.items()}
+    assert {n: known.match(f"# {notice}\n{t}\n{prose(50)}")[0] for n, t in headers.items()} == {n: n for n in headers}
+    assert known.match("GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n" + texts["GPL-3.0"].split("Preamble")[1])[0] == "AGPL-3.0"
