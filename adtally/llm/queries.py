@@ -10,6 +10,7 @@ from .jaccard_join import jaccard_components
 from .language import fit, held_out, identify
 from .licenses import scan_licenses
 from .mixing import mix, words
+from .packing import packed_sequences, placements
 from .quality_rules import judge
 from .repeated_passages import cleaned_texts
 from .token_counts import token_counts
@@ -54,6 +55,11 @@ def encode_and_digest(docs: DataFrame) -> DataFrame:
     return token_digests(spark, files)
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences of 2048 tokens, and return where each piece of a document lies."""
+    return placements(packed_sequences(spark.read.parquet(f"{folder}/documents.parquet"), _tokenizer("byte_bpe_50k.json"), end_id=0))
+
+
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the sentences that an earlier document holds in a run, with those runs and documents."""
     return cleaned_texts(spark.read.parquet(f"{folder}/documents.parquet"))
