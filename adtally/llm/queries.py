@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import new_run_dir
 from .decontamination import leaks
+from .hard_negatives import hard_negatives
 from .jaccard_join import jaccard_components
 from .language import fit, held_out, identify
 from .licenses import scan_licenses
@@ -60,6 +61,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placements(packed_sequences(spark.read.parquet(f"{folder}/documents.parquet"), _tokenizer("byte_bpe_50k.json"), end_id=0))
 
 
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.  Each seventh row first gets the next label, as if it were mislabelled."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = rows.select("vec_id", F.col("embedding").alias("vector"), label.alias("label"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the sentences that an earlier document holds in a run, with those runs and documents."""
     return cleaned_texts(spark.read.parquet(f"{folder}/documents.parquet"))
