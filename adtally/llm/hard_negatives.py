@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from ..session import new_run_dir
+from .ranking import Best
 
 SCALE = 256
 POSITIVES, NEGATIVES = 5, 10
@@ -78,20 +79,6 @@ class Block(NamedTuple):
     positive_scores: np.ndarray | None = None
 
 
-class Best:
-    """The first `size` rows of each group: by score, highest first, then by id."""
-
-    def __init__(self, size: int):
-        self.size, self.rows = size, np.zeros((3, 0), np.int64)
-
-    def add(self, group: np.ndarray, score: np.ndarray, vec_id: np.ndarray) -> None:
-        rows = np.concatenate([self.rows, np.stack([group, score, vec_id])], axis=1)
-        rows = rows[:, np.lexsort([rows[2], -rows[1], rows[0]])]
-        first = np.flatnonzero(np.diff(rows[0], prepend=-1))
-        place = np.arange(rows.shape[1]) - np.repeat(first, np.diff(np.append(first, rows.shape[1])))
-        self.rows = rows[:, place < self.size]
-
-
 def _high(scores: np.ndarray, good: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of at least the `size` highest good scores of each column."""
     if len(scores) > size:

@@ -9,6 +9,7 @@ from .decontamination import leaks
 from .hard_negatives import hard_negatives
 from .jaccard_join import jaccard_components
 from .language import fit, held_out, identify
+from .lexical_search import search, write_index
 from .licenses import scan_licenses
 from .mixing import mix, words
 from .packing import packed_sequences, placements
@@ -61,6 +62,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placements(packed_sequences(spark.read.parquet(f"{folder}/documents.parquet"), _tokenizer("byte_bpe_50k.json"), end_id=0))
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by their terms."""
+    index = new_run_dir(spark, "index")
+    write_index(spark.read.parquet(f"{folder}/documents.parquet"), index)
+    return search(spark, index, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Hard negatives of every hundredth embedding.  Each seventh row first gets the next label, as if it were mislabelled."""
     rows = spark.read.parquet(f"{folder}/embeddings.parquet")
