@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from ..session import cut_lineage
+from .columns import unused
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -87,10 +88,14 @@ def words(text: str = "text") -> Column:
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
-    """The rows of docs that the mix takes, each as often as it is taken, with their columns."""
+    """The rows of docs that the mix takes, each as often as it is taken, with their columns, whatever their names.
+
+    Null, empty and blank texts are never taken.  Rows equal in doc_id and text are taken equally often.
+    """
+    key, times, time = unused(docs, "key", "times", "time")
     plan = mix(docs, words(), weights, most).where("taken > 0")
-    plan = plan.groupBy(F.col("key").alias("_key")).agg(F.sum(F.col("taken") / F.col("size")).alias("_times"), F.count("*").alias("_rows"))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     # equal rows share what the mix takes of them
-    times = F.ceil(F.col("_times") / F.col("_rows")).cast("int")
-    return keyed.join(plan, "_key").withColumn("_time", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    shared = F.ceil(F.sum(F.col("taken") / F.col("size")) / F.count("*")).cast("int")
+    plan = plan.groupBy(F.col("key").alias(key)).agg(shared.alias(times))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    return keyed.join(plan, key).withColumn(time, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)

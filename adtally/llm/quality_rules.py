@@ -3,7 +3,8 @@
 DataFrame functions only.  A normalised line (lower case, single spaces, no outer space) is boilerplate where
 more than LINE_LIMIT different documents of one host hold it.  Copies of one document must not make its lines
 boilerplate, also if the copies carry different notices.  So lines in more than LINE_LIMIT documents with different
-lines are candidates, and documents that hold a candidate count once for each set of lines besides all candidates.
+lines are candidates, and documents that hold a candidate count once for each set of lines besides all candidates,
+or, where there is no other line, for each set of candidates.
 Documents that differ in any other line are different, however alike they are.  A document that keeps fewer than
 LEAST_WORDS words is depleted.
 """
@@ -11,6 +12,7 @@ LEAST_WORDS words is depleted.
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import cut_lineage
+from .columns import unused
 
 SPACES = r"\x20\x09-\x0D"
 LEAST_WORDS = 20
@@ -113,7 +115,8 @@ def boilerplate(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     is_common = F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common"))
     lines = measured.select("row", "source", "content", F.explode("lines").alias("x")).select("row", "source", "content", "x.*")
     held = lines.join(_widespread(lines, limit), is_common).groupBy("row", "source", "content").agg(F.collect_list(F.struct("line", "words")).alias("held"))
-    rest = F.col("content").bitwiseXOR(_joint(F.col("held.line"))).alias("content")
+    others = F.col("content").bitwiseXOR(_joint(F.col("held.line")))
+    rest = F.when(others == 0, F.col("content")).otherwise(others).alias("content")
     candidates = cut_lineage(held.select("row", "source", rest, F.explode("held").alias("x")).select("row", "source", "content", "x.*"))
     return candidates.join(_widespread(candidates, limit), is_common).select("row", "line", "words")
 
@@ -139,13 +142,16 @@ def judge(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """The rows of docs that are kept, without their boilerplate lines; all columns stay, n_chars follows the text."""
-    verdicts = judge(docs, limit).select("key", "key2", "kept", "removed").dropDuplicates(["key", "key2"])
-    keyed = docs.select("*", *[c.alias(f"_{n}") for c, n in zip(_row_key(), ("key", "key2"))])
-    verdicts = verdicts.select(*[F.col(c).alias(f"_{c}") for c in verdicts.columns])
-    rest = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("_removed", F.xxhash64(_normal(x))), F.lit(False)))
-    cleaned = keyed.join(verdicts.where("_kept"), ["_key", "_key2"]).withColumn(
-        "text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    """The rows of docs that `judge` keeps, without their boilerplate lines; all columns stay, n_chars follows the text.
+
+    Null, empty and blank texts go, repeated rows stay or go together, and columns may have any names.
+    """
+    key, key2, removed = unused(docs, "key", "key2", "removed")
+    verdicts = judge(docs, limit).where("kept").select(F.col("key").alias(key), F.col("key2").alias(key2), F.col("removed").alias(removed))
+    keyed = docs.select("*", *[c.alias(n) for c, n in zip(_row_key(), (key, key2))])
+    rest = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains(removed, F.xxhash64(_normal(x))), F.lit(False)))
+    cleaned = keyed.join(verdicts.dropDuplicates([key, key2]), [key, key2]).withColumn(
+        "text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     )
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

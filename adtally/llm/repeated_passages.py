@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ..session import cut_lineage
+from .columns import unused
 from .words import Words, find_words, run_hashes, slices
 
 LEAST_WORDS = 16
@@ -94,25 +95,31 @@ def _without(text: str, spans: list[dict]) -> str:
     return (raw[: starts[0]] + b"".join(raw[starts[k] : starts[k + 1]] for k in np.flatnonzero(~gone))).decode()
 
 
-def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans = batch.column("_spans").to_pylist()
-        if any(spans):
-            out = [_without(t, s) if s else t for t, s in zip(batch.column("text").to_pylist(), spans)]
-            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(out, batch.schema.field("text").type))
-        yield batch
+def _remover(column: str):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch.column(column).to_pylist()
+            if any(spans):
+                out = [_without(t, s) if s else t for t, s in zip(batch.column("text").to_pylist(), spans)]
+                batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(out, batch.schema.field("text").type))
+            yield batch
+
+    return remove
 
 
 def _cleaned(docs: DataFrame, least_words: int) -> DataFrame:
-    """docs without the sentences of repeated spans, with the columns _spans and _first_doc_ids of `repeated_spans`."""
-    spans = repeated_spans(docs, least_words)
-    spans = spans.select(*[F.col(c).alias(f"_{c}") for c in spans.columns])
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_doc_id", "_key")
-    return joined.mapInArrow(_remover, joined.schema)
+    """docs without the sentences of repeated spans, with the spans and first_doc_ids of `repeated_spans` as last columns."""
+    doc_id, key, spans, firsts = unused(docs, "doc_id", "key", "spans", "first_doc_ids")
+    found = repeated_spans(docs, least_words).toDF(doc_id, key, spans, firsts)
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(key)), "left").drop(doc_id, key)
+    return joined.mapInArrow(_remover(spans), joined.schema)
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """docs without the sentences of repeated spans; all rows and other columns stay."""
+    """docs without the sentences of repeated spans; all rows and other columns stay, whatever their names.
+
+    Null, empty and blank texts stay as they are.  Rows equal in doc_id and text are cleaned alike.
+    """
     return _cleaned(docs, least_words).select(*docs.columns)
 
 
@@ -122,4 +129,4 @@ def cleaned_texts(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     spans and first_doc_ids are those of `repeated_spans`, and null where nothing was removed.
     """
     cleaned = _cleaned(docs.select("doc_id", "text"), least_words)
-    return cleaned.select("doc_id", "text", F.col("_spans").alias("spans"), F.col("_first_doc_ids").alias("first_doc_ids"))
+    return cleaned.toDF("doc_id", "text", "spans", "first_doc_ids")
