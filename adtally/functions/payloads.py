@@ -18,8 +18,14 @@ MANIFEST_SCHEMA = "struct<urls:array<string>>"
 
 
 def body_keys(body: Column) -> Column:
-    """Top-level keys of a JSON object body; null when the body is null, not an object or unparsable."""
-    return F.json_object_keys(body)
+    """Top-level keys of a JSON object body; null when the body is null, not an object or unparsable.
+
+    Spark's JSON functions read one value and ignore any text after it.  Such text is an error once the body stands
+    inside an array, or, if it closes the array itself, inside an object.
+    """
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))) == 1)
+    return F.when(alone, F.json_object_keys(body))
 
 
 def has_code_key(body: Column) -> Column:
@@ -28,7 +34,7 @@ def has_code_key(body: Column) -> Column:
 
 def error_code(body: Column) -> Column:
     """The ``code`` value as text (a number as its digits); null when absent or JSON null."""
-    return F.get_json_object(body, "$.code")
+    return F.when(body_keys(body).isNotNull(), F.get_json_object(body, "$.code"))
 
 
 def manifest_urls(body: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,13 @@ from adtally.functions.dates import lit_ntz
 from adtally.functions.payloads import OK
 from adtally.operators.aggregate_records import flatten_bodies, parse_bodies
 from adtally.operators.joins import null_safe_join
-from adtally.operators.registry import route
+from adtally.operators.registry import route, validate_registry
 from adtally.operators.responses import classify_responses
 from adtally.operators.shards import read_user_shards
 from adtally.plans.inputs import Landed
 from adtally.plans.reference_sql import with_base
 from adtally.plans.tables import Warehouse, table_schema
-from adtally.plans.upsert import upsert, withdraw
+from adtally.plans.upsert import StopBeforePublish, upsert, withdraw
 from adtally.session import cut_lineage, new_run_dir
 from adtally.sources.files import parse_shards
 from adtally.specs import AGGREGATE, IMPRESSION, USER, USER_SHARD_SCHEMA, spec_for
@@ -77,6 +78,13 @@ def set_undated_aside(ledger: DataFrame, rows: DataFrame) -> tuple[DataFrame, Da
             null_safe_join(rows, undated.select("appKey"), ["appKey"], "left_anti"))
 
 
+def report_registry_problems(registry: DataFrame) -> None:
+    """Name all problems of the app registry in the log, before anything is written."""
+    problems = validate_registry(registry).orderBy("appKey", "report_name", "problem").collect()
+    if problems:
+        log.warning("app registry: %s", "; ".join(f"{r.appKey} {r.report_name}: {r.problem}" for r in problems))
+
+
 @dataclass
 class LoadResult:
     report_name: str
@@ -87,19 +95,20 @@ class LoadResult:
 
 def load_batch(warehouse: Warehouse, typed: DataFrame, registry: DataFrame, report_name: str,
                import_date: dt.datetime, batch_id: int | None = None, stop_before_ledger: bool = False,
-               stream_id: str | None = None) -> LoadResult:
+               stream_id: str | None = None, stop_before_publish: bool = False) -> LoadResult:
     """Route, upsert and record one batch of typed rows of ``report_name``.
 
     An app whose rows all lack a report day has no place in the day tables or the ledger.  It is set aside
     and named in the log, and the other apps load.
     """
     spec = spec_for(report_name)
+    report_registry_problems(registry)
     # The batch feeds the ledger rows, the partition plan and the merge; keep it between them.  A lost
     # cached block is recomputed from the landed files, which never change.
     routed = route(typed, registry, report_name).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ledger, dated = set_undated_aside(cut_lineage(ledger_rows(routed, report_name, import_date, batch_id)), routed)
-        result = upsert(warehouse, dated, spec)
+        result = upsert(warehouse, dated, spec, stop_before_publish)
     finally:
         routed.unpersist()
     if stop_before_ledger:
@@ -200,6 +209,32 @@ def upsert_latest(spark: SparkSession, folder: str, split: dt.datetime = UPSERT_
     return warehouse.read(spec).select(*table_schema(spec).fieldNames())
 
 
+def replace_tables_atomically(spark: SparkSession, folder: str, split: dt.datetime = UPSERT_SPLIT) -> DataFrame:
+    """What readers see of the impression tables before a merge, after it stopped half-way, and after its rerun.
+
+    Per stage, app and report day: rows, revenue and newest delivery.  The first reader opens the tables before the
+    merge and reads them after it, and still gets the old rows.
+    """
+    spec, later = spec_for(IMPRESSION), Landed(spark, folder, received_from=split)
+    warehouse = full_load(spark, folder, IMPRESSION, received_before=split, import_date=split)
+
+    def merge_later(stop: bool) -> None:
+        load_batch(warehouse, later.typed_impressions(), later.registry, IMPRESSION,
+                   import_date=dt.datetime.combine(LATE_BATCH_DAY, dt.time(6, 0)), stop_before_publish=stop)
+
+    seen = {"before": warehouse.read(spec)}
+    try:
+        merge_later(stop=True)
+    except StopBeforePublish as stopped:
+        log.info("%s", stopped)
+    seen["stopped"] = warehouse.read(spec)
+    merge_later(stop=False)
+    seen["finished"] = warehouse.read(spec)
+    rows = reduce(DataFrame.unionByName, [r.select(F.lit(stage).alias("stage"), "appKey", "date", "revenue", "import_time") for stage, r in seen.items()])
+    return rows.groupBy("stage", "appKey", "date").agg(
+        F.count("*").alias("impressions"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"), F.max("import_time").alias("last_import"))
+
+
 WITHDRAWN_DAYS = (dt.date(2026, 3, 20), dt.date(2026, 3, 30))
 
 
@@ -220,7 +255,7 @@ def affected_partitions(spark: SparkSession, folder: str, day: dt.date = LATE_BA
 
     start = dt.datetime.combine(day, dt.time(0, 0))
     spec = spec_for(IMPRESSION)
-    existing = Landed(spark, folder, received_before=start).loaded(IMPRESSION)
+    existing = cut_lineage(Landed(spark, folder, received_before=start).loaded(IMPRESSION))
     late = Landed(spark, folder, received_before=start + dt.timedelta(days=1), received_from=start)
     batch = route(late.typed_impressions(), late.registry, IMPRESSION)
     grain = ["appKey", "date"]
@@ -252,3 +287,11 @@ WITHDRAW_DELIVERIES_SQL = LOAD_IMPRESSION_REPORT_SQL.replace(
 LOAD_USER_REPORT_SQL = with_base("SELECT * FROM loaded_user")
 
 EXPORT_BATCH_CSV_SQL = with_base("SELECT * EXCLUDE (destination) FROM loaded_user")
+
+_STAGE_SQL = """SELECT '{}' AS stage, appKey, date, count(*) AS impressions, coalesce(sum(revenue), 0) AS revenue,
+  max(import_time) AS last_import FROM ({}) GROUP BY ALL"""
+_BEFORE_SQL = LOAD_IMPRESSION_REPORT_SQL.replace(
+    "report_responses", "(SELECT * FROM report_responses WHERE received_at < TIMESTAMP '2026-03-25')")
+
+REPLACE_TABLES_ATOMICALLY_SQL = " UNION ALL ".join([
+    _STAGE_SQL.format("before", _BEFORE_SQL), _STAGE_SQL.format("stopped", _BEFORE_SQL), _STAGE_SQL.format("finished", LOAD_IMPRESSION_REPORT_SQL)])

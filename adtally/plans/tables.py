@@ -1,20 +1,23 @@
-"""Day-partitioned fact tables and the load ledger, stored as plain Parquet under one root folder.
+"""Day-partitioned fact tables and the load ledger, stored as Parquet under one root folder.
 
-Each report kind is one dataset ``<root>/<report_name>`` partitioned by ``destination`` and
-``date``; the rows of one destination table are the folder ``destination=<name>``.  Writes use
-dynamic partition overwrite, so a load replaces only the (destination, day) partitions it
-touches and leaves every other day's files untouched.  Reads always pass the declared schema,
-so partition values such as ``000123`` stay text and keep their column type.
+Each report kind is one dataset ``<root>/<report_name>``; the rows of one destination table are its folders
+``destination=<name>``, one for each day.  A write adds the days that it changes under a new ``version``, and a
+commit file then replaces them in the table all at once (see :mod:`adtally.plans.commits`); every other day keeps
+its files.  Reads always pass the declared schema, so partition values such as ``000123`` stay text.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtally.plans.commits import CommitLog, Snapshot, StoredDay
 from adtally.session import path_exists
 from adtally.specs import LEDGER_SCHEMA, ReportSpec
 
@@ -48,53 +51,56 @@ class Warehouse:
     def table_path(self, spec: ReportSpec) -> str:
         return f"{self.root}/{spec.name}"
 
+    def _data_path(self, spec: ReportSpec) -> str:
+        return f"{self.table_path(spec)}/data"
+
+    def _commits(self, spec: ReportSpec) -> CommitLog:
+        return CommitLog(self.spark, f"{self.table_path(spec)}/commits")
+
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/load_ledger"
 
-    def exists(self, spec: ReportSpec) -> bool:
-        return path_exists(self.spark, self.table_path(spec))
+    def snapshot(self, spec: ReportSpec) -> Snapshot:
+        """The table as it is now; its folders never change."""
+        return self._commits(spec).last()
 
-    def read(self, spec: ReportSpec) -> DataFrame:
-        """All stored rows in table order plus ``destination``; an empty typed frame when the table is new."""
+    def _scan(self, spec: ReportSpec, folders: list[str]) -> DataFrame:
         schema = table_schema(spec)
-        if not self.exists(spec):
-            return self.spark.createDataFrame([], schema)
         stored = T.StructType([schema[c] for c in _storage_order(spec)])
-        df = self.spark.read.schema(stored).option("basePath", self.table_path(spec)).parquet(self.table_path(spec))
-        return df.select(*schema.fieldNames())
+        base = self._data_path(spec)
+        return self.spark.read.schema(stored).option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
 
-    def partition_files(self, spec: ReportSpec) -> DataFrame:
-        """(destination, date, folder) for every stored file, the folder taken from the file's own path."""
+    def read(self, spec: ReportSpec, days: Iterable[StoredDay] | None = None) -> DataFrame:
+        """The rows of some stored days (all, if not given) in table order plus ``destination``.
+
+        The frame keeps reading the table as it was when this was called.  No days give an empty typed frame.
+        """
+        folders = [d.folder for d in (self.snapshot(spec).days if days is None else days)]
         schema = table_schema(spec)
-        if not self.exists(spec):
-            return self.spark.createDataFrame([], "destination string, date date, folder string")
-        stored = T.StructType([schema[c] for c in _storage_order(spec)])
-        df = self.spark.read.schema(stored).option("basePath", self.table_path(spec)).parquet(self.table_path(spec))
-        folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
-        return df.select(*PARTITIONS, folder.alias("folder"))
+        return self._scan(spec, folders).select(*schema.fieldNames()) if folders else self.spark.createDataFrame([], schema)
 
-    def write_partitions(self, rows: DataFrame, spec: ReportSpec) -> None:
-        """Replace exactly the (destination, day) partitions present in ``rows``.
+    def stage(self, rows: DataFrame, spec: ReportSpec) -> list[StoredDay]:
+        """Write rows as new day folders, which no reader sees before they are published.
 
         The rebalance hint clusters rows by partition so each day is written as few files, while
         adaptive execution splits a skewed day over several tasks instead of one.
         """
-        (rows.select(*_storage_order(spec))
-         .hint("rebalance", *PARTITIONS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS).parquet(self.table_path(spec)))
-
-    def clear_partitions(self, folders: list[str], spec: ReportSpec) -> None:
-        """Overwrite partition folders whose rows all moved away with an empty file set.
-
-        ``folders`` are taken from the files the affected rows were read from, so only partitions
-        this table wrote are replaced.
-        """
-        data_schema = T.StructType([table_schema(spec)[c] for c in _storage_order(spec) if c not in PARTITIONS])
-        empty = self.spark.createDataFrame([], data_schema)
-        for folder in folders:
-            empty.write.mode("overwrite").parquet(folder)
+        version = f"version={uuid.uuid4().hex}"
+        (rows.select(*_storage_order(spec)).hint("rebalance", *PARTITIONS)
+         .write.partitionBy(*PARTITIONS).parquet(f"{self._data_path(spec)}/{version}"))
+        written = self._scan(spec, [version])
+        event_day = F.to_date("event_timestamp") if "event_timestamp" in written.columns else F.lit(None).cast("date")
+        folder = F.regexp_extract(F.col("_metadata.file_path"), f"({version}/.*)/[^/]*$", 1)
+        found = written.select(folder.alias("folder"), *PARTITIONS, event_day.alias("event_day")).distinct()
+        days = found.groupBy("folder", *PARTITIONS).agg(F.collect_set(F.struct("event_day")).alias("events")).collect()
+        # file_path is a URI, so characters that a folder name escapes are escaped twice
+        return [StoredDay(unquote(r.folder), r.destination, r.date, frozenset(e.event_day for e in r.events)) for r in days]
+
+    def publish(self, spec: ReportSpec, base: Snapshot, staged: list[StoredDay], replaced: set[tuple]) -> None:
+        """Replace the (destination, day) partitions ``replaced`` of ``base`` by the staged days, in one step."""
+        kept = [d for d in base.days if d.partition not in replaced]
+        self._commits(spec).publish(base, [*kept, *staged])
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose the stored tables and the ledger to ``spark.sql`` as temporary views.

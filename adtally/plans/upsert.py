@@ -2,13 +2,16 @@
 
 The merge reads only the partitions the batch affects: the batch's own (destination, day)
 partitions and, for reports whose key does not include the day, the partitions that hold an
-existing row of a key the batch redelivers.  Existing and new rows are unioned and reduced with
-the report's keep-newest rule, and the result overwrites just those partitions.  A partition whose
-rows all moved to another day is emptied.  Replaying the same batch leaves the table unchanged.
+existing row of a key the batch redelivers.  Only stored days with events of the batch's event days can hold
+one, and the table knows each stored day's.  Existing and new rows are unioned and reduced with
+the report's keep-newest rule.  The result is written as new day folders, which then replace the affected partitions
+in one step; a partition whose rows all moved to another day is gone.  A merge that stops earlier changes
+nothing, and replaying the same batch leaves the rows unchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import lit_ntz
 from adtally.operators.dedup import keep_latest
 from adtally.operators.joins import null_safe_join
-from adtally.plans.tables import PARTITIONS, Warehouse
+from adtally.plans.commits import Snapshot, StoredDay
+from adtally.plans.tables import PARTITIONS, Warehouse, table_schema
 from adtally.session import cut_lineage
 from adtally.specs import ReportSpec
 
@@ -62,17 +66,6 @@ def merge(existing: DataFrame, batch: DataFrame, affected: DataFrame, spec: Repo
     return keep_latest(old_rows.unionByName(batch.select(*existing.columns)), spec)
 
 
-def stored_rows_of(existing: DataFrame, affected: DataFrame, grain: list[str]) -> DataFrame:
-    """Stored rows of the affected partitions; only folders of affected days are read.
-
-    The days are listed in a partition filter (the calendar bounds them), and a semi join picks the destinations.
-    """
-    days = [r.date for r in affected.select("date").distinct().collect()]
-    listed = F.col("date").isin([d for d in days if d is not None])
-    return null_safe_join(existing.where(listed | F.col("date").isNull() if None in days else listed),
-                          affected.select(*grain), grain, "left_semi")
-
-
 def partition_counts(existing: DataFrame, merged: DataFrame, affected: DataFrame, grain: list[str]) -> DataFrame:
     """Per affected partition: whether the batch has rows for it, and rows before and after the merge."""
     before = null_safe_join(existing, affected.select(*grain), grain, "left_semi").groupBy(*grain).agg(
@@ -85,38 +78,53 @@ def partition_counts(existing: DataFrame, merged: DataFrame, affected: DataFrame
 
 @dataclass
 class UpsertResult:
-    """Partitions replaced and emptied by one upsert (-1 written: a new table, not counted)."""
+    """Partitions written and emptied by one upsert."""
 
     partitions_written: int
     partitions_emptied: int
 
 
-def upsert(warehouse: Warehouse, batch: DataFrame, spec: ReportSpec) -> UpsertResult:
+class StopBeforePublish(RuntimeError):
+    """Raised by a merge asked to stop once its new day folders are written and before they replace any."""
+
+
+def _partitions(rows: DataFrame) -> set[tuple]:
+    """The (destination, day) partitions of rows; the apps and the calendar bound them."""
+    return {tuple(r) for r in rows.select(*PARTITIONS).distinct().collect()}
+
+
+def left_partitions(warehouse: Warehouse, stored: Iterable[StoredDay], batch: DataFrame, spec: ReportSpec) -> set[tuple]:
+    """Those of the stored days that hold a row of a key in the batch.
+
+    Only days with events of one of the batch's event days are read, and of those the row groups in its time range.
+    """
+    days = {r[0] for r in batch.select(F.to_date("event_timestamp")).distinct().collect()}
+    candidates = warehouse.read(spec, [d for d in stored if d.event_days & days])
+    keys = batch.select(*spec.key).distinct()
+    return _partitions(null_safe_join(candidates.where(event_time_range(batch)), keys, list(spec.key), "left_semi"))
+
+
+def upsert(warehouse: Warehouse, batch: DataFrame, spec: ReportSpec, stop_before_publish: bool = False) -> UpsertResult:
     """Merge ``batch`` (report columns plus ``destination``) into the stored table of ``spec``."""
-    if not warehouse.exists(spec):
-        # A new table: nothing is read back or replaced, so the deduplicated batch is written directly.
-        warehouse.write_partitions(keep_latest(batch, spec), spec)
-        return UpsertResult(partitions_written=-1, partitions_emptied=0)
-    existing = warehouse.read(spec)
-    candidates = null_safe_join(existing, batch.select("destination").distinct(), ["destination"], "left_semi")
-    affected = cut_lineage(plan_merge(candidates, batch, spec, PARTITIONS))
-    old_rows = stored_rows_of(existing, affected, PARTITIONS)
-    merged = cut_lineage(merge(existing, batch, affected, spec, PARTITIONS, old_rows=old_rows))
-    return replace_partitions(warehouse, merged, affected, spec)
-
-
-def replace_partitions(warehouse: Warehouse, merged: DataFrame, affected: DataFrame, spec: ReportSpec) -> UpsertResult:
-    """Store ``merged``, all rows of the ``affected`` partitions, and empty those it has no row for."""
-    emptied = null_safe_join(affected, merged.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
-    emptied_folders = []
-    if emptied.take(1):
-        emptied_folders = [r.folder for r in
-                           null_safe_join(warehouse.partition_files(spec), emptied, PARTITIONS, "left_semi")
-                           .select("folder").distinct().collect()]
-    warehouse.write_partitions(merged, spec)
-    warehouse.clear_partitions(emptied_folders, spec)
-    return UpsertResult(partitions_written=affected.count() - len(emptied_folders),
-                        partitions_emptied=len(emptied_folders))
+    base, affected = warehouse.snapshot(spec), _partitions(batch)
+    if spec.key_moves_days and base.days:
+        affected |= left_partitions(warehouse, [d for d in base.days if d.partition not in affected], batch, spec)
+    old_rows = warehouse.read(spec, [d for d in base.days if d.partition in affected])
+    merged = keep_latest(old_rows.unionByName(batch.select(*old_rows.columns)), spec)
+    return replace_partitions(warehouse, merged, base, affected, spec, stop_before_publish)
+
+
+def replace_partitions(warehouse: Warehouse, merged: DataFrame, base: Snapshot, affected: set[tuple], spec: ReportSpec,
+                       stop_before_publish: bool = False) -> UpsertResult:
+    """Make ``merged`` all rows of the ``affected`` partitions of the table, which is still as in ``base``."""
+    if not affected:
+        return UpsertResult(partitions_written=0, partitions_emptied=0)
+    staged = warehouse.stage(merged, spec)
+    if stop_before_publish:
+        raise StopBeforePublish(f"{spec.name}: stopped with {len(staged)} days written and none replaced")
+    warehouse.publish(spec, base, staged, affected)
+    emptied = {d.partition for d in base.days} & affected - {d.partition for d in staged}
+    return UpsertResult(partitions_written=len(staged), partitions_emptied=len(emptied))
 
 
 def withdraw(warehouse: Warehouse, deliveries: DataFrame, withdrawn: Column, spec: ReportSpec) -> UpsertResult:
@@ -125,11 +133,10 @@ def withdraw(warehouse: Warehouse, deliveries: DataFrame, withdrawn: Column, spe
     ``deliveries`` are all routed deliveries of the report.  Only keys whose stored row is withdrawn are looked up
     there, and only the partitions that lose or regain a row are rewritten.  A condition that is null keeps the row.
     """
-    gone = F.coalesce(withdrawn, F.lit(False))
-    existing = warehouse.read(spec)
-    lost = cut_lineage(existing.where(gone).select(*spec.key, *[c for c in PARTITIONS if c not in spec.key]))
+    gone, base = F.coalesce(withdrawn, F.lit(False)), warehouse.snapshot(spec)
+    lost = cut_lineage(warehouse.read(spec, base.days).where(gone).select(*spec.key, *[c for c in PARTITIONS if c not in spec.key]))
     older = null_safe_join(deliveries.where(~gone), lost.select(*spec.key).distinct(), list(spec.key), "left_semi")
-    restored = cut_lineage(keep_latest(older.select(*existing.columns), spec))
-    affected = cut_lineage(lost.select(*PARTITIONS).union(restored.select(*PARTITIONS)).distinct())
-    kept = stored_rows_of(existing, affected, PARTITIONS).where(~gone)
-    return replace_partitions(warehouse, cut_lineage(kept.unionByName(restored)), affected, spec)
+    restored = cut_lineage(keep_latest(older.select(*table_schema(spec).fieldNames()), spec))
+    affected = _partitions(lost) | _partitions(restored)
+    kept = warehouse.read(spec, [d for d in base.days if d.partition in affected]).where(~gone)
+    return replace_partitions(warehouse, kept.unionByName(restored), base, affected, spec)

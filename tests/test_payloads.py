@@ -31,11 +31,18 @@ def test_verdicts(spark):
         response(7, "reporting_api", 200, None),                             # aggregate records land separately
         response(8, "user_level", 200, '{"urls": []}'),
         response(9, "impression_level", 429, None),
+        # Made up for the test: text after the object.
+        response(10, "reporting_api", 200, '{"urls": []} xyz'),
+        response(11, "user_level", 200, '{"urls": []}] [{}'),
+        response(12, "user_level", 200, '{"urls": []}, {}'),
+        response(13, "user_level", 200, '{"code": 1}} {"a": {}'),
+        response(14, "user_level", 200, ' {"urls": []}\n'),
     ]
     df = classify_responses(spark.createDataFrame(rows, REPORT_RESPONSES_SCHEMA))
     got = {r.response_id: (r.verdict, r.code) for r in df.collect()}
     assert got == {1: ("ok", None), 2: ("error", None), 3: ("error", "E_NO_DATA"), 4: ("error", "500"),
-                   5: ("invalid", None), 6: ("invalid", None), 7: ("ok", None), 8: ("ok", None), 9: ("error", None)}
+                   5: ("invalid", None), 6: ("invalid", None), 7: ("ok", None), 8: ("ok", None), 9: ("error", None),
+                   10: ("invalid", None), 11: ("invalid", None), 12: ("invalid", None), 13: ("invalid", None), 14: ("ok", None)}
 
 
 def shard_row(uri, impressions="3", revenue="0.120000", user_id="007", country_like="NA"):

@@ -10,7 +10,7 @@ import pytest
 from adtally.operators.dedup import keep_latest
 from adtally.plans import deliveries, history, reports
 from adtally.plans.tables import Warehouse, table_schema
-from adtally.plans.upsert import PARTITIONS, stored_rows_of
+from adtally.plans.upsert import upsert
 from adtally.specs import USER_SPEC
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -36,20 +36,15 @@ def test_dedup_shuffles_once_with_partial_aggregation(spark):
     assert "partial_max" in plan
 
 
-def test_merge_reads_only_affected_partitions(spark):
+def test_merge_reads_only_affected_partitions(spark, monkeypatch):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="plan-wh-"))
-    rows = _user_rows(spark)
-    warehouse.write_partitions(rows, USER_SPEC)
-    affected = spark.createDataFrame([("usr_app1", dt.date(2026, 3, 2))], "destination string, date date")
-    stored = stored_rows_of(warehouse.read(USER_SPEC), affected, PARTITIONS)
-    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    try:
-        plan = stored._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
-    assert "PartitionFilters: [" in plan and "2026-03-02" in plan
-    assert {r.date for r in stored.collect()} == {dt.date(2026, 3, 2)}
+    rows, reads = _user_rows(spark), []
+    upsert(warehouse, rows, USER_SPEC)
+    read = Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda *args: reads.append(read(*args)) or reads[-1])
+    upsert(warehouse, rows.where("date = '2026-03-02'"), USER_SPEC)
+    files = [f for frame in reads for f in frame.inputFiles()]
+    assert files and all("date=2026-03-02" in f for f in files)
 
 
 JOBS = [deliveries.dedup_impressions, deliveries.read_user_shards, reports.app_daily_revenue,
