@@ -8,17 +8,18 @@ its files.  Reads always pass the declared schema, so partition values such as `
 
 from __future__ import annotations
 
+import string
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.plans.commits import CommitLog, Snapshot, StoredDay
-from adtally.session import path_exists
+from adtally.session import delete_folder, path_exists
 from adtally.specs import LEDGER_SCHEMA, ReportSpec
 
 PARTITIONS = ["destination", "date"]
@@ -41,12 +42,34 @@ def _storage_order(spec: ReportSpec) -> list[str]:
     return [c for c in spec.columns if c not in PARTITIONS] + PARTITIONS
 
 
+def lower_ascii(column: str) -> Column:
+    """Text with A-Z as a-z, in which device ids are compared."""
+    return F.translate(column, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def marked_erased(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows with ``erased``: whether their advertising or vendor id is one of ``ids`` (``id``, in lower case)."""
+    out = rows.withColumn("erased", F.lit(False))
+    for column in ("advertising_id", "advertising_vendor_id"):
+        if column in rows.columns:
+            asked = ids.select(F.col("id").alias("_id")).distinct()
+            out = (out.join(asked, lower_ascii(column) == F.col("_id"), "left")
+                   .withColumn("erased", F.col("erased") | F.col("_id").isNotNull()).drop("_id"))
+    return out
+
+
+def is_erased() -> Column:
+    return F.col("erased")
+
+
 @dataclass
 class Warehouse:
     """Fact tables and ledger of one deployment, under ``root``."""
 
     spark: SparkSession
     root: str
+    # Data folders of all versions that this object has written.
+    written: dict[str, set[str]] = field(default_factory=dict)
 
     def table_path(self, spec: ReportSpec) -> str:
         return f"{self.root}/{spec.name}"
@@ -95,13 +118,45 @@ class Warehouse:
         found = written.select(folder.alias("folder"), *PARTITIONS, event_day.alias("event_day")).distinct()
         days = found.groupBy("folder", *PARTITIONS).agg(F.collect_set(F.struct("event_day")).alias("events")).collect()
         # file_path is a URI, so characters that a folder name escapes are escaped twice
-        return [StoredDay(unquote(r.folder), r.destination, r.date, frozenset(e.event_day for e in r.events)) for r in days]
+        staged = [StoredDay(unquote(r.folder), r.destination, r.date, frozenset(e.event_day for e in r.events)) for r in days]
+        self.written.setdefault(spec.name, set()).update(d.folder for d in staged)
+        return staged
 
     def publish(self, spec: ReportSpec, base: Snapshot, staged: list[StoredDay], replaced: set[tuple]) -> None:
         """Replace the (destination, day) partitions ``replaced`` of ``base`` by the staged days, in one step."""
         kept = [d for d in base.days if d.partition not in replaced]
         self._commits(spec).publish(base, [*kept, *staged])
 
+    def delete_replaced(self, spec: ReportSpec, base: Snapshot) -> list[str]:
+        """Delete day folders that this object wrote and the table no longer lists; returns those of ``base`` by others.
+
+        Whoever still reads an earlier state of the table then fails.
+        """
+        live, own = {d.folder for d in self.snapshot(spec).days}, self.written.get(spec.name, set())
+        for folder in own - live:
+            delete_folder(self.spark, f"{self._data_path(spec)}/{folder}")
+        self.written[spec.name] = own & live
+        return sorted({d.folder for d in base.days} - live - own)
+
+    # Erasure requests, which every merge obeys.
+    @property
+    def erasures_path(self) -> str:
+        return f"{self.root}/erasures"
+
+    def add_erasures(self, ids: DataFrame) -> None:
+        ids.select("id").write.mode("append").parquet(self.erasures_path)
+
+    def erasures(self) -> DataFrame:
+        """``id`` of every device that was ever erased, in lower case."""
+        known = path_exists(self.spark, self.erasures_path)
+        return self.spark.read.schema("id string").parquet(self.erasures_path) if known else self.spark.createDataFrame([], "id string")
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Delivered rows without those of erased devices."""
+        if "advertising_id" not in rows.columns or not path_exists(self.spark, self.erasures_path):
+            return rows
+        return marked_erased(rows, self.erasures()).where(~is_erased()).drop("erased")
+
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose the stored tables and the ledger to ``spark.sql`` as temporary views.
 

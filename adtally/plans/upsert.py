@@ -88,7 +88,7 @@ class StopBeforePublish(RuntimeError):
     """Raised by a merge asked to stop once its new day folders are written and before they replace any."""
 
 
-def _partitions(rows: DataFrame) -> set[tuple]:
+def partitions_of(rows: DataFrame) -> set[tuple]:
     """The (destination, day) partitions of rows; the apps and the calendar bound them."""
     return {tuple(r) for r in rows.select(*PARTITIONS).distinct().collect()}
 
@@ -101,12 +101,13 @@ def left_partitions(warehouse: Warehouse, stored: Iterable[StoredDay], batch: Da
     days = {r[0] for r in batch.select(F.to_date("event_timestamp")).distinct().collect()}
     candidates = warehouse.read(spec, [d for d in stored if d.event_days & days])
     keys = batch.select(*spec.key).distinct()
-    return _partitions(null_safe_join(candidates.where(event_time_range(batch)), keys, list(spec.key), "left_semi"))
+    return partitions_of(null_safe_join(candidates.where(event_time_range(batch)), keys, list(spec.key), "left_semi"))
 
 
 def upsert(warehouse: Warehouse, batch: DataFrame, spec: ReportSpec, stop_before_publish: bool = False) -> UpsertResult:
-    """Merge ``batch`` (report columns plus ``destination``) into the stored table of ``spec``."""
-    base, affected = warehouse.snapshot(spec), _partitions(batch)
+    """Merge ``batch`` (report columns plus ``destination``) into the stored table of ``spec``, without erased devices."""
+    batch = warehouse.without_erased(batch)
+    base, affected = warehouse.snapshot(spec), partitions_of(batch)
     if spec.key_moves_days and base.days:
         affected |= left_partitions(warehouse, [d for d in base.days if d.partition not in affected], batch, spec)
     old_rows = warehouse.read(spec, [d for d in base.days if d.partition in affected])
@@ -137,6 +138,6 @@ def withdraw(warehouse: Warehouse, deliveries: DataFrame, withdrawn: Column, spe
     lost = cut_lineage(warehouse.read(spec, base.days).where(gone).select(*spec.key, *[c for c in PARTITIONS if c not in spec.key]))
     older = null_safe_join(deliveries.where(~gone), lost.select(*spec.key).distinct(), list(spec.key), "left_semi")
     restored = cut_lineage(keep_latest(older.select(*table_schema(spec).fieldNames()), spec))
-    affected = _partitions(lost) | _partitions(restored)
+    affected = partitions_of(lost) | partitions_of(restored)
     kept = warehouse.read(spec, [d for d in base.days if d.partition in affected]).where(~gone)
     return replace_partitions(warehouse, kept.unionByName(restored), base, affected, spec)

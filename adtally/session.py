@@ -86,12 +86,21 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """A path and its file system, through Hadoop so that any cluster file system works."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through Hadoop so any cluster file system works."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _hadoop(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
-__all__ = ["build_session", "shared_dir", "new_run_dir", "cut_lineage", "local_path", "path_exists"]
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    hadoop_path, fs = _hadoop(spark, path)
+    fs.delete(hadoop_path, True)
+
+
+__all__ = ["delete_folder", "build_session", "shared_dir", "new_run_dir", "cut_lineage", "local_path", "path_exists"]
