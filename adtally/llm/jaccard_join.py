@@ -18,8 +18,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window as W, functions as F
 
+from ..operators.components import components
 from ..session import cut_lineage
-from .components import components
 from .signature_tree import links
 from .words import mix, shingle_hashes, slices, word_hashes
 
