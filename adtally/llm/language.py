@@ -11,14 +11,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window as W, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .encoding import SLICE_BYTES
 from .words import slices
 
 #: Labelled documents that a model is fitted on, about.
 TRAINING_DOCUMENTS = 20_000
-WORDS_A_LANGUAGE = 20_000
+#: Occurrences in the sample from which a word counts as known; rarer ones are left to n-grams.
+LEAST_TIMES = 5
 LONGEST = 4
 UNKNOWN = "und"
 CACHED_WORDS = 500_000
@@ -59,9 +60,9 @@ class Model:
         return np.zeros(len(self.languages), np.float32)
 
 
-def _letters(word: str) -> str:
-    """A word's letters in lower case."""
-    return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word)).lower()
+def _words(text: str) -> list[str]:
+    """Runs of letters in lower case, as `fit` counts them."""
+    return [text.lower()] if text.isalpha() else "".join(c if c.isalpha() else " " for c in text.lower()).split()
 
 
 class Reader:
@@ -87,9 +88,9 @@ class Reader:
         if new:
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
             rows = np.zeros((len(new), self.scores.shape[1]), np.float32)
-            for row, word in zip(rows, map(_letters, new)):
-                if word:
-                    row[:-1], row[-1] = self.model.score(word), 1
+            for row, words_ in zip(rows, map(_words, new)):
+                if words_:
+                    row[:-1], row[-1] = sum(map(self.model.score, words_)), len(words_)
             self.scores = np.concatenate([self.scores, rows])
         slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         sums = np.zeros((len(texts), self.scores.shape[1]))
@@ -113,9 +114,8 @@ def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
     share = documents / max(labelled.count(), 1)
     sample = labelled.where(F.xxhash64("text", "lang") / 2.0**64 + 0.5 < share)
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("lang", "word").count()
-    ranked = counts.withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy(F.desc("count"), "word")))
-    return Model([tuple(r) for r in ranked.where(F.col("rank") <= WORDS_A_LANGUAGE).select("lang", "word", "count").collect()])
+    counts = words.groupBy("lang", "word").count().where(F.col("count") >= LEAST_TIMES)
+    return Model([tuple(r) for r in counts.collect()])
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

@@ -192,6 +192,12 @@ def test_language_of_seen_and_unseen_words(spark):
     assert found == {0: "en", 1: "de", 2: "und", 3: "und"}
 
 
+def test_contracted_words_are_known():
+    """Training and prediction split words alike."""
+    counts = [("fr", "l", 9), ("fr", "homme", 9), ("en", "lhomme", 9), ("en", "the", 9)]
+    assert language.Reader(language.Model(counts)).predict(pa.array(["L'homme", "lhomme"]))[0] == ["fr", "en"]
+
+
 def test_lexicon_folds_and_spares_exceptions():
     """Insults here are made up for the test."""
     automaton = toxicity._automaton({"zornk": 2.0, "zornkraut": 0.0})
