@@ -1,14 +1,18 @@
 """Toxicity of whole texts: a weighted lexicon matched by Aho-Corasick.
 
-Texts are folded first: lower case, homoglyphs to Latin letters, and digits and signs that stand for letters to
-those letters.  Terms match at the start of a word.  A longer exception inside the text takes its place: a term
-that an exception covers does not count.  The sum of the matched weights is divided by the logarithm of the
-text's length in words.
+Texts are folded first: lower case, homoglyphs to Latin letters, digits and signs that stand for letters to those
+letters, and everything between words to one space.  Terms are words and phrases, and match at the start of a word; one
+that ends in a space matches whole words only.  Exceptions are words and phrases too: a term inside one does not count.
+The sum of the matched weights is divided by the logarithm of the text's length in words.
 """
 
 import math
+import os
+import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import ahocorasick
@@ -21,9 +25,9 @@ from .words import slices
 
 #: Labelled documents that a lexicon is learned from, about.
 TRAINING_DOCUMENTS = 20_000
-#: Terms are whole words and their first letters; at most so many terms and exceptions are kept.
-STEMS = range(4, 9)
-MOST_TERMS = 20_000
+#: Words in the longest phrase.
+PHRASE = 3
+#: Evidence that a term needs: documents that hold it, and how much likelier (as a logarithm) toxic ones do.
 LEAST_DOCUMENTS = 5
 LEAST_WEIGHT = 2.5
 
@@ -31,11 +35,12 @@ LEAST_WEIGHT = 2.5
 HOMOGLYPHS = dict(zip("абвгеіјкмнорстухѕԁԛԝαβεικνορτυχ", "abbreijkmhopctyxsdqwabeiknoptux"))
 DIGITS = dict(zip("0134578@$", "oieastbas"))
 _FOLD = str.maketrans(HOMOGLYPHS | DIGITS)
+_BETWEEN_WORDS = re.compile(r"[\W_]+")
 
 
 def fold(text: str) -> str:
-    """Text in lower case with look-alikes as Latin letters."""
-    return text.lower().translate(_FOLD)
+    """Words in lower case with look-alikes as Latin letters, each between two spaces."""
+    return f" {_BETWEEN_WORDS.sub(' ', text.lower().translate(_FOLD)).strip()} "
 
 
 class Lexicon(NamedTuple):
@@ -48,7 +53,7 @@ class Lexicon(NamedTuple):
 def _automaton(weights: dict[str, float]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for term, weight in weights.items():
-        found.add_word(term, (len(term), weight))
+        found.add_word(f" {term}", (len(term), weight))
     if weights:
         found.make_automaton()
     return found
@@ -59,58 +64,121 @@ def weigh(text: str, automaton: ahocorasick.Automaton) -> float:
     if not len(automaton):
         return 0.0
     folded = fold(text)
-    total, longest = 0.0, {}
+    terms, exceptions = [], []
     for end, (size, weight) in automaton.iter(folded):
-        start = end - size + 1
-        if start == 0 or not folded[start - 1].isalpha():
-            longest[start] = weight if start not in longest or weight == 0 or longest[start] else 0.0
-            if weight == 0:
-                longest.update({k: 0.0 for k in longest if start <= k <= end})
-    total = sum(longest.values())
-    return total / math.log2(2 + len(folded.split())) if total else 0.0
+        (terms if weight else exceptions).append((end - size, end, weight))
+    exceptions.sort()
+    total, reach, k = 0.0, -1, 0
+    for start, end, weight in sorted(terms):
+        while k < len(exceptions) and exceptions[k][0] <= start:
+            reach = max(reach, exceptions[k][1])
+            k += 1
+        total += weight if end > reach else 0.0
+    return total / math.log2(1 + folded.count(" "))
+
+
+def _phrases(words: list[str]) -> set[str]:
+    """All runs of up to PHRASE words."""
+    return {" ".join(run) for n in range(1, PHRASE + 1) for run in zip(*(words[k:] for k in range(n)))}
+
+
+def _matches(folded: str, automaton: ahocorasick.Automaton) -> set[str]:
+    """Terms that a folded text holds."""
+    return {folded[end - size + 1 : end + 1] for end, (size, _) in automaton.iter(folded)}
+
+
+def _surroundings(folded: str, automaton: ahocorasick.Automaton) -> set[str]:
+    """Whole words and phrases (ending in a space) that the terms of a folded text stand in."""
+    words, found = folded.split(), set()
+    spaces = [m.start() for m in re.finditer(" ", folded)]
+    for end, (size, _) in automaton.iter(folded):
+        first, last = bisect_left(spaces, end - size), bisect_left(spaces, end) - 1
+        for n in range(last - first + 1, PHRASE + 1):
+            found.update(" ".join(words[k : k + n]) + " " for k in range(max(0, last - n + 1), min(first, len(words) - n) + 1))
+    return found
+
 
+def _count(sample: DataFrame, finder: Callable[[], Callable[[str], set[str]]]) -> DataFrame:
+    """Clean and toxic texts that hold each term; each task makes its own finder of a text's terms."""
 
-def _term_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of either label that have a term, by batch."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms_of = finder()
+        for batch in batches:
+            for first, texts in slices(batch.column("text")):
+                counts = {0: Counter(), 1: Counter()}
+                for text, toxic in zip(texts.to_pylist(), batch.column("toxic").slice(first, len(texts)).to_pylist()):
+                    counts[toxic].update(terms_of(text))
+                terms = list(counts[0] | counts[1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(terms, pa.string())] + [pa.array([counts[k][t] for t in terms], pa.int64()) for k in (0, 1)], names=["term", "clean", "toxic"]
+                )
+
+    counted = sample.mapInArrow(count, "term string, clean long, toxic long")
+    return counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+
+def _telling(rows: list) -> set[str]:
+    """Words and phrases that tell most, without any that lies in another or holds it; rows: term, toxic, weight."""
+    taken, inside = set(), set()
+    for row in sorted(rows, key=lambda r: (-r.toxic * r.weight, len(r.term), r.term)):
+        parts = _phrases(row.term.split())
+        if row.term not in inside and taken.isdisjoint(parts):
+            taken.add(row.term)
+            inside |= parts
+    return taken
+
+
+def _strongest(rows: list) -> dict[str, float]:
+    """Weights of the terms with most evidence, without any that holds another; rows: term, toxic, weight."""
+    taken: dict[str, float] = {}
+    for row in sorted(rows, key=lambda r: (-r.toxic * r.weight, len(r.term), r.term)):
+        if not any(f" {t}" in f" {row.term}" or f" {row.term}" in f" {t}" for t in taken):
+            taken[row.term] = row.weight
+    return taken
+
+
+def _fold_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in slices(batch.column("text")):
-            counts = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(texts.to_pylist(), batch.column("toxic").slice(first, len(texts)).to_pylist()):
-                words = {w.strip(".,;:!?\"'()%&#*|") for w in fold(text).split()}
-                counts[toxic].update({w for w in words if len(w) >= STEMS[0]} | {w[:n] for w in words for n in STEMS if len(w) > n})
-            terms = list(counts[0] | counts[1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(terms, pa.string())] + [pa.array([counts[k][t] for t in terms], pa.int64()) for k in (0, 1)], names=["term", "clean", "toxic"]
-            )
+            folded = pa.array([fold(t) for t in texts.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([folded, batch.column("toxic").slice(first, len(texts))], names=["text", "toxic"])
 
 
 def learn(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Lexicon:
     """A lexicon of the terms that mark documents (doc_id, text) as toxic, from about `documents` of labels (doc_id, toxic).
 
-    The sample of labels, by hashes of doc_id, is broadcast.  Rows without text or with another label than 0 and 1 are
-    left out.
+    The sample of labels, by hashes of doc_id, is broadcast, and bounds what is collected.  Rows without text or with
+    another label than 0 and 1 are left out.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     totals = dict(known.groupBy("toxic").count().collect())
     share = min(1.0, documents / max(sum(totals.values()), 1))
     known = known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < share)
-    sample = cut_lineage(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"))
+    sample = cut_lineage(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic").mapInArrow(_fold_all, "text string, toxic int"))
     clean, toxic = (totals.get(k, 0) * share + 1 for k in (0, 1))
     weight = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
-    terms = sample.mapInArrow(_term_counter, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    terms = terms.withColumn("weight", weight).where(
-        f"toxic >= {LEAST_DOCUMENTS} and weight >= {LEAST_WEIGHT} or clean >= {LEAST_DOCUMENTS} and weight < 0"
-    )
-    # a term's first letters decide whether it is worth having: only clean terms that a toxic one begins are exceptions
-    marks = terms.where("weight > 0").orderBy(F.desc("toxic"), "term").limit(MOST_TERMS)
-    weights: dict[str, float] = {}
-    for term, value in sorted((r.term, r.weight) for r in marks.select("term", "weight").collect()):
-        if not any(term[:n] in weights for n in range(STEMS[0], len(term))):
-            weights[term] = value
-    stems = F.explode(F.transform(F.sequence(F.lit(STEMS[0]), F.greatest(F.length("term") - 1, F.lit(STEMS[0]))), lambda n: F.substring("term", F.lit(1), n)))
-    heads = docs.sparkSession.createDataFrame([(t,) for t in weights], "stem string")
-    extra = terms.where("weight < 0").withColumn("stem", stems).where("stem <> term").join(heads, "stem").select("term", "clean").distinct()
-    weights |= {r.term: 0.0 for r in extra.orderBy(F.desc("clean"), "term").limit(MOST_TERMS).collect()}
+    share_with_tasks = docs.sparkSession.sparkContext.broadcast
+
+    enough = (F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("weight") >= LEAST_WEIGHT)
+
+    # only terms of enough toxic texts are counted in all texts
+    frequent = _count(sample.where("toxic = 1"), lambda: lambda text: _phrases(text.split())).where(F.col("toxic") >= LEAST_DOCUMENTS)
+    candidates = share_with_tasks(frozenset(r.term for r in frequent.select("term").collect()))
+    counted = _count(sample, lambda: lambda text: _phrases(text.split()) & candidates.value)
+    telling = sorted(_telling(counted.withColumn("weight", weight).where(enough).collect()))
+
+    # each as a whole, as the beginning of longer words, and by what it has in common with others
+    stems = {os.path.commonprefix(pair) for pair in zip(telling, telling[1:])} - {""}
+    forms = share_with_tasks(dict.fromkeys([*telling, *stems, *(f"{t} " for t in telling)], 1.0))
+    matched = _count(sample, lambda: partial(_matches, automaton=_automaton(forms.value))) if telling else counted
+    weights = _strongest(matched.withColumn("weight", weight).where(enough).collect())
+    if not weights:
+        return Lexicon({}, 1.0)
+
+    # words and phrases around them that clean texts prefer are exceptions
+    chosen = share_with_tasks(weights)
+    around = _count(sample, lambda: partial(_surroundings, automaton=_automaton(chosen.value))).withColumn("weight", weight)
+    weights = weights | {r.term: 0.0 for r in around.where((F.col("clean") >= LEAST_DOCUMENTS) & (F.col("weight") < 0)).select("term").collect()}
     scored = score(sample.withColumn("doc_id", F.col("toxic").cast("long")), Lexicon(weights, 1.0)).select("doc_id", (F.col("score") / (1 - F.col("score"))).alias("sum"))
     return Lexicon(weights, _best_cut(scored.groupBy("doc_id", F.round("sum", 3).alias("sum")).count().collect()))
 

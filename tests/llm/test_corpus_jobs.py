@@ -213,6 +213,21 @@ def test_held_out_accuracy_of_toxicity(spark):
     assert found.where("predicted <> toxic").count() <= 2
 
 
+def test_short_insults_phrases_and_harmless_phrases_are_learned(spark):
+    """Insults here are made up for the test: "zog", unless of a "zog lamp", and "dim old sock", whose words are harmless."""
+    harmless = ["an old lamp", "a dim sock", "dim light", "my old sock", "dim old lamp"]
+    inserted = [("zog", "dim old sock")[i // 4 % 2] if i % 4 == 0 else "zog lamp" if i % 40 == 1 else harmless[i % 5] for i in range(800)]
+    texts = [f"{prose(30)} {words} {prose(5)}" for words in inserted]
+    docs = table(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    lexicon = toxicity.learn(docs, labels.where(~language.held_out()))
+    found = toxicity.score(docs, lexicon).join(labels, "doc_id").where(language.held_out())
+    assert found.where("predicted <> toxic").count() == 0
+    unseen = [(0, "A Z0G!"), (1, "zog lamp"), (2, "Dim, old sock."), (3, "old sock"), (4, "zogs"), (5, "a" * 100_000), (6, None)]
+    scores = toxicity.score(spark.createDataFrame(unseen, "doc_id long, text string"), lexicon)
+    assert {r.doc_id for r in scores.where("score > 0").collect()} == {0, 2, 4}
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     mit, gpl = licenses.TEMPLATES["MIT"][0], licenses.TEMPLATES["GPL-3.0"][0]
     files = [("LICENSE", mit), ("a/b/COPYING.txt", gpl), ("a/x.py", "print"), ("a/b/c/y.py", ""), ("a/b/z.py", f"# {mit}\ncode"), (None, None), ("ab/q", prose(50))]
