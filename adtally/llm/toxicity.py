@@ -130,10 +130,12 @@ def _telling(rows: list) -> set[str]:
 
 def _strongest(rows: list) -> dict[str, float]:
     """Weights of the terms with most evidence, without any that holds another; rows: term, toxic, weight."""
-    taken: dict[str, float] = {}
+    automaton, taken, inside = _automaton({r.term: r.weight for r in rows}), {}, set()
     for row in sorted(rows, key=lambda r: (-r.toxic * r.weight, len(r.term), r.term)):
-        if not any(f" {t}" in f" {row.term}" or f" {row.term}" in f" {t}" for t in taken):
+        held = _matches(f" {row.term}", automaton) - {row.term}
+        if row.term not in inside and taken.keys().isdisjoint(held):
             taken[row.term] = row.weight
+            inside |= held
     return taken
 
 
@@ -148,14 +150,15 @@ def learn(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     """A lexicon of the terms that mark documents (doc_id, text) as toxic, from about `documents` of labels (doc_id, toxic).
 
     The sample of labels, by hashes of doc_id, is broadcast, and bounds what is collected.  Rows without text or with
-    another label than 0 and 1 are left out.
+    another label than 0 and 1 are left out, and copies of a text count once.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     totals = dict(known.groupBy("toxic").count().collect())
     share = min(1.0, documents / max(sum(totals.values()), 1))
     known = known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < share)
-    sample = cut_lineage(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic").mapInArrow(_fold_all, "text string, toxic int"))
-    clean, toxic = (totals.get(k, 0) * share + 1 for k in (0, 1))
+    sample = cut_lineage(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic").mapInArrow(_fold_all, "text string, toxic int").distinct())
+    totals = dict(sample.groupBy("toxic").count().collect())
+    clean, toxic = (totals.get(k, 0) + 1 for k in (0, 1))
     weight = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
     share_with_tasks = docs.sparkSession.sparkContext.broadcast
 
