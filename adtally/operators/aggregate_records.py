@@ -30,26 +30,24 @@ def flatten_aggregate_records(responses: DataFrame, stat_records: DataFrame, kee
     return flatten_records(joined, ("response_id",) if keep_response else ())
 
 
-def parse_bodies(responses: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The records inside each aggregate response's own JSON text (``response_id``, ``body``).
+def judge_files(responses: DataFrame, read: DataFrame) -> DataFrame:
+    """Whether each aggregate response can be loaded: ``response_id``, ``import_time``, ``http_status``, ``accepted``.
 
-    One row per record with ``response_id``, ``import_time``, ``http_status``, ``accepted`` and ``record``.  A response
-    is accepted when its status is 200 and its text is an array of records; a rejected response, like an accepted
-    one with an empty array, has one row without a record.  A response without any text is rejected.
+    ``read`` has the responses' files as :func:`adtally.sources.by_path.scan_json_arrays` returns them.  A response is
+    accepted when its status is 200 and each of its files is one array of records; without any file it is rejected.
     """
-    record = T.StructType([f for f in STAT_RECORDS_SCHEMA.fields if f.name != "response_id"])
+    whole = read.where("complete is not null").groupBy("response_id").agg(F.min("complete").alias("complete"))
     asked = (responses.where(F.col("report_name") == AGGREGATE)
              .select("response_id", F.col("received_at").alias("import_time"), "http_status"))
-    parsed = asked.join(bodies.select("response_id", "body"), "response_id", "left").withColumn(
-        "records", F.from_json("body", T.ArrayType(record)))
-    # A lone object also parses as an array of one, hence the look at the first character.
-    accepted = ((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\[") & F.col("records").isNotNull()
-                & ~F.exists("records", lambda r: r.isNull()))
-    return (parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
-            .select("response_id", "import_time", "http_status", "accepted",
-                    F.explode_outer(F.when(F.col("accepted"), F.col("records"))).alias("record")))
-
-
-def flatten_bodies(parsed: DataFrame) -> DataFrame:
-    """The 24 report columns for every element of every record found by :func:`parse_bodies`."""
-    return flatten_records(parsed.where(F.col("record").isNotNull()).select("import_time", "record.*"))
+    accepted = F.coalesce((F.col("http_status") == 200) & F.col("complete"), F.lit(False))
+    return asked.join(whole, "response_id", "left").withColumn("accepted", accepted).drop("complete")
+
+
+def flatten_files(judged: DataFrame, read: DataFrame) -> DataFrame:
+    """The 24 report columns for every element of every record in the files of accepted responses.
+
+    There is one verdict a response, so the join can broadcast them and leave the records where they are.
+    """
+    record = T.StructType([f for f in STAT_RECORDS_SCHEMA.fields if f.name != "response_id"])
+    records = read.where("record is not null").select("response_id", F.from_json("record", record).alias("record"))
+    return flatten_records(records.join(judged.where("accepted"), "response_id").select("import_time", "record.*"))

@@ -20,7 +20,7 @@ from pyspark.storagelevel import StorageLevel
 
 from adtally.functions.dates import lit_ntz
 from adtally.functions.payloads import OK
-from adtally.operators.aggregate_records import flatten_bodies, parse_bodies
+from adtally.operators.aggregate_records import flatten_files, judge_files
 from adtally.operators.joins import null_safe_join
 from adtally.operators.registry import route, validate_registry
 from adtally.operators.responses import classify_responses
@@ -30,7 +30,7 @@ from adtally.plans.reference_sql import with_base
 from adtally.plans.tables import Warehouse, table_schema
 from adtally.plans.upsert import StopBeforePublish, upsert, withdraw
 from adtally.session import cut_lineage, new_run_dir
-from adtally.sources.files import parse_shards
+from adtally.sources.by_path import scan_json_arrays, scan_shards
 from adtally.specs import AGGREGATE, IMPRESSION, USER, USER_SHARD_SCHEMA, spec_for
 
 
@@ -157,33 +157,34 @@ def load_user_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-def load_report_json(spark: SparkSession, folder: str, bodies: DataFrame) -> DataFrame:
-    """Load the aggregate report from its responses' JSON texts (``response_id``, ``body``) and return the stored rows.
+def load_report_json(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Load the aggregate report from its responses' JSON files (``response_id``, ``path``) and return the stored rows.
 
-    The landed responses in ``folder`` give each text's status and arrival.  A failed or unreadable response is
-    named in the log and the others load.
+    A response may come in several files.  The landed responses in ``folder`` give its status and arrival.  A failed or
+    unreadable response is named in the log and the others load.
     """
     landed, spec = Landed(spark, folder), spec_for(AGGREGATE)
     warehouse = Warehouse(spark, new_run_dir(spark, "load-json"))
-    parsed = cut_lineage(parse_bodies(landed.responses, bodies))
-    rejected = parsed.where(~F.col("accepted")).select("response_id", "http_status").distinct().orderBy("response_id")
+    read = cut_lineage(scan_json_arrays(files))
+    judged = judge_files(landed.responses, read)
+    rejected = judged.where(~F.col("accepted")).select("response_id", "http_status").distinct().orderBy("response_id")
     names = [f"response {r.response_id} (status {r.http_status})" for r in rejected.collect()]
     if names:
         log.warning("%s: rejected: %s", AGGREGATE, "; ".join(names))
-    load_batch(warehouse, flatten_bodies(parsed), landed.registry, AGGREGATE,
+    load_batch(warehouse, flatten_files(judged, read), landed.registry, AGGREGATE,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
     return warehouse.read(spec).select(*table_schema(spec).fieldNames())
 
 
 def load_shard_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """Load user-level CSV shard files (``shard_uri``, ``content``) into day tables and return the stored rows.
+    """Load user-level CSV shard files (``shard_uri``, ``path``) into day tables and return the stored rows.
 
     The landed responses in ``folder`` say which app and day each shard belongs to; unlisted shards are not loaded.
     """
     landed, spec = Landed(spark, folder), spec_for(USER)
     warehouse = Warehouse(spark, new_run_dir(spark, "load-shards"))
     fields = [c for c in USER_SHARD_SCHEMA.fieldNames() if c != "shard_uri"]
-    typed = read_user_shards(landed.responses, parse_shards(files, fields))
+    typed = read_user_shards(landed.responses, scan_shards(files, fields))
     load_batch(warehouse, typed, landed.registry, USER, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
     return warehouse.read(spec).select(*table_schema(spec).fieldNames())
 
