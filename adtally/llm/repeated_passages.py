@@ -11,11 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ..session import cut_lineage
+from ..session import new_run_dir
 from .columns import unused
 from .words import Words, find_words, run_hashes, slices
 
 LEAST_WORDS = 16
+#: A run is joined by broadcast if it makes up more than one COMMON-th of all, so fewer than COMMON are.
+COMMON = 1000
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
@@ -74,11 +76,18 @@ def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     Words are split at ASCII white space and A-Z count as a-z.  Null, empty and blank texts have no sentences.  Rows
     equal in doc_id and text count as one document; a null doc_id comes first.
     """
-    runs = _keyed(docs).mapInArrow(_hasher(least_words), "doc_id long, key long, first int, last int, run long")
-    repeated = runs.groupBy("run").count().where("count > 1").select("run")
-    hits = cut_lineage(runs.join(repeated, "run"))
-    firsts = hits.groupBy("run").agg(F.min(F.struct("doc_id", "key", "first")).alias("kept"))
-    later = hits.join(firsts, "run").where(~F.struct("doc_id", "key", "first").eqNullSafe(F.col("kept")))
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
+    _keyed(docs).mapInArrow(_hasher(least_words), "doc_id long, key long, first int, last int, run long").write.parquet(path)
+    runs = spark.read.parquet(path)
+    place = F.struct("doc_id", "key", "first")
+    groups = runs.groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+
+    # common runs meet their rows where those are, so that no task gets all rows of one
+    common = F.col("n") > runs.count() / COMMON
+    hits = runs.join(F.broadcast(groups.where(common)), "run").union(
+        runs.join(F.broadcast(groups.where(common).select("run")), "run", "left_anti").join(groups.where(~common), "run")
+    )
+    later = hits.where(~place.eqNullSafe(F.col("kept")))
     return later.groupBy("doc_id", "key").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"), F.collect_set("kept.doc_id").alias("first_doc_ids")
     )

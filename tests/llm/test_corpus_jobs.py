@@ -147,6 +147,38 @@ def test_repeated_passages_stay_in_the_first_document(spark):
     assert {r.doc_id: r.first_doc_ids for r in repeated_passages.repeated_spans(docs).collect()} == {9: [8], 10: [8]}
 
 
+def expected_spans(texts, least):
+    """Every repeated run, found by trying all ends and all beginnings."""
+    places = {}
+    for doc_id, text in enumerate(texts):
+        ends = re.split(r"(?<=[.!?])[\x20\x09-\x0D]+|\n", text or "")
+        sentences = [s.lower().split() for s in ends if s.split()]
+        runs = {(i, i) for i, s in enumerate(sentences) if len(s) >= 2 * least}
+        for i, s in enumerate(sentences):
+            if (i, i) not in runs:
+                enough = [(a, b) for a in range(i + 1) for b in range(i, len(sentences)) if a < b and i in (a, b) and sum(map(len, sentences[a : b + 1])) >= least]
+                runs |= {*[r for r in enough if r[0] == i][:1], *[r for r in enough if r[1] == i][-1:]}
+        for a, b in runs:
+            places.setdefault(tuple(sum(sentences[a : b + 1], [])), []).append((doc_id, a, b))
+    spans = {}
+    for found in places.values():
+        for doc_id, a, b in sorted(found)[1:]:
+            spans.setdefault(doc_id, set()).add((a, b))
+    return spans
+
+
+@pytest.mark.parametrize("common", [1, 30, 1000])
+def test_repeated_spans_match_all_runs(spark, monkeypatch, common):
+    """Whether common runs are broadcast or not."""
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
+    rng = np.random.default_rng(5)
+    pool = [prose(int(n), rng).replace(".", "") + "." for n in rng.integers(1, 40, 25)]
+    everywhere = prose(30, rng)
+    texts = [*ODD, *(" ".join(rng.choice(pool, rng.integers(1, 9))) + "\n" + everywhere * (k % 3 > 0) for k in range(60))]
+    found = {r.doc_id: {tuple(s) for s in r.spans} for r in repeated_passages.repeated_spans(table(spark, texts)).collect()}
+    assert found == expected_spans(texts, repeated_passages.LEAST_WORDS)
+
+
 def test_passage_job_returns_all_documents_cleaned(spark, tmp_path):
     passage = prose(60) + "."
     texts = [*ODD, passage, "An own start here. " + passage]
