@@ -268,6 +268,16 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert found == {0: ("MIT", None), 1: ("GPL-3.0", None), 2: ("MIT", ""), 3: ("GPL-3.0", "a/b"), 4: ("MIT", None), 5: (None, None), 6: ("MIT", "")}
 
 
+def test_a_document_that_only_states_a_licence_counts_for_its_source(spark, tmp_path):
+    mit, gpl = licenses.TEMPLATES["MIT"][0], licenses.TEMPLATES["GPL-3.0"][0]
+    texts = dict(licenses.long_texts()[len(licenses.HEADERS) :])
+    docs = [("a", f"Note.\n{gpl}"), ("a", prose(30)), ("a", f"{prose(60)}\n{mit}"), ("b", f"{prose(60)}\n{mit}"), ("b", prose(30)), ("c", texts["MPL-2.0"]), ("c", None)]
+    rows = [(i, t, s) for i, (s, t) in enumerate(docs)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.license, r.inherited_from) for r in queries.document_licenses(spark, str(tmp_path)).collect()}
+    assert found == {0: ("GPL-3.0", None), 1: ("GPL-3.0", "a"), 2: ("MIT", None), 3: ("MIT", None), 4: (None, None), 5: ("MPL-2.0", None), 6: ("MPL-2.0", "c")}
+
+
 def test_licences_below_copyright_notices():
     """Holders here are made up for the test."""
     texts = dict(licenses.long_texts()[len(licenses.HEADERS) :])
