@@ -8,8 +8,8 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adtally.operators.dedup import keep_latest
-from adtally.specs import USER_SCHEMA, USER_SPEC
+from adtally.operators.dedup import dedup_impressions, keep_latest
+from adtally.specs import IMPRESSION_SCHEMA, USER_SCHEMA, USER_SPEC
 
 T1 = dt.datetime(2026, 3, 3, 6, 0, 0)
 T2 = dt.datetime(2026, 3, 4, 6, 0, 0)
@@ -67,3 +67,16 @@ def test_matches_brute_force_in_any_order_and_is_idempotent(spark, rows):
     assert got == brute_force(rows)
     twice = keep_latest(once, USER_SPEC)
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def plan(df) -> str:
+    """The physical plan, from the result down to the input."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_shuffled_before_they_are_sorted(spark):
+    """Else a task sorts a whole input split, however large that is."""
+    users, impressions = spark.createDataFrame([], USER_SCHEMA), spark.createDataFrame([], IMPRESSION_SCHEMA)
+    for df in (keep_latest(users, USER_SPEC), dedup_impressions(impressions)):
+        above, below = plan(df).split("Exchange ")
+        assert "Sort " in above and "Sort" not in below
