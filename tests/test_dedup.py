@@ -8,7 +8,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adtally.operators.dedup import dedup_impressions, keep_latest
+from adtally.operators.dedup import dedup_impressions, impression_day_moves, keep_latest
 from adtally.specs import IMPRESSION_SCHEMA, USER_SCHEMA, USER_SPEC
 
 T1 = dt.datetime(2026, 3, 3, 6, 0, 0)
@@ -77,6 +77,6 @@ def plan(df) -> str:
 def test_rows_are_shuffled_before_they_are_sorted(spark):
     """Else a task sorts a whole input split, however large that is."""
     users, impressions = spark.createDataFrame([], USER_SCHEMA), spark.createDataFrame([], IMPRESSION_SCHEMA)
-    for df in (keep_latest(users, USER_SPEC), dedup_impressions(impressions)):
+    for df in (keep_latest(users, USER_SPEC), dedup_impressions(impressions), impression_day_moves(impressions)):
         above, below = plan(df).split("Exchange ")
         assert "Sort " in above and "Sort" not in below
