@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adtally.operators.dedup import dedup_impressions, impression_day_moves, keep_latest
+from adtally.operators.rollups import USER_LEVEL_KEYS, user_level_rollup
 from adtally.specs import IMPRESSION_SCHEMA, USER_SCHEMA, USER_SPEC
 
 T1 = dt.datetime(2026, 3, 3, 6, 0, 0)
@@ -80,3 +81,8 @@ def test_rows_are_shuffled_before_they_are_sorted(spark):
     for df in (keep_latest(users, USER_SPEC), dedup_impressions(impressions), impression_day_moves(impressions)):
         above, below = plan(df).split("Exchange ")
         assert "Sort " in above and "Sort" not in below
+
+
+def test_user_level_rollup_shuffles_impressions_once(spark):
+    impressions = spark.createDataFrame([], IMPRESSION_SCHEMA)
+    assert plan(user_level_rollup(dedup_impressions(impressions, USER_LEVEL_KEYS))).count("Exchange ") == 1
