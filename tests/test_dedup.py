@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from adtally.operators.dedup import dedup_impressions, impression_day_moves, keep_latest
 from adtally.operators.rollups import USER_LEVEL_KEYS, user_level_rollup
-from adtally.specs import IMPRESSION_SCHEMA, USER_SCHEMA, USER_SPEC
+from adtally.operators.shards import duplicate_rows_report
+from adtally.specs import IMPRESSION_SCHEMA, IMPRESSION_SHARD_SCHEMA, REPORT_RESPONSES_SCHEMA, USER_SCHEMA, USER_SHARD_SCHEMA, USER_SPEC
 
 T1 = dt.datetime(2026, 3, 3, 6, 0, 0)
 T2 = dt.datetime(2026, 3, 4, 6, 0, 0)
@@ -86,3 +87,13 @@ def test_rows_are_shuffled_before_they_are_sorted(spark):
 def test_user_level_rollup_shuffles_impressions_once(spark):
     impressions = spark.createDataFrame([], IMPRESSION_SCHEMA)
     assert plan(user_level_rollup(dedup_impressions(impressions, USER_LEVEL_KEYS))).count("Exchange ") == 1
+
+
+def test_duplicate_rows_are_counted_without_sorting(spark):
+    """The delivery is made up for the test: three equal rows with nulls, and one other."""
+    response = (1, "user_level", "app1", D, None, None, T1, 200, '{"urls": ["u1"]}')
+    row = ("u1", "banner", None, "gaid", None, None, "main", "net_a", "A", "1", "0.5")
+    report = duplicate_rows_report(spark.createDataFrame([response], REPORT_RESPONSES_SCHEMA), spark.createDataFrame([], IMPRESSION_SHARD_SCHEMA),
+                                   spark.createDataFrame([row, row, row, (*row[:-1], "0.6")], USER_SHARD_SCHEMA))
+    assert [tuple(r) for r in report.collect()] == [(1, "user_level", "app1", D, 4, 2, 2)]
+    assert "SortAggregate" not in plan(report)
