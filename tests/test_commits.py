@@ -11,7 +11,7 @@ from adtally.plans.commits import CommitConflict
 from adtally.plans.tables import Warehouse, table_schema
 from adtally.plans.upsert import StopBeforePublish, left_partitions, upsert
 from adtally.specs import IMPRESSION_SPEC
-from tests.test_upsert import T1, T2, impression
+from tests.test_upsert import T1, T2, files_under, impression
 
 D1, D2, D3 = (dt.date(2026, 3, d) for d in (1, 2, 3))
 MIDNIGHT = dt.datetime(2026, 3, 1, 23, 59, 58)
@@ -70,3 +70,13 @@ def test_any_destination_name_reads_back(spark):
         upsert(warehouse, frame(spark, *(impression(MIDNIGHT, n, 0.1, D1, turn, n)[:13] + (n, D1, turn, n) for n in names)), IMPRESSION_SPEC)
         found = warehouse.read(IMPRESSION_SPEC).collect()
         assert sorted((r.destination, r.advertising_id) for r in found) == sorted(zip(names, names)) and {r.import_time for r in found} == {turn}
+
+
+def test_destinations_share_day_folders_and_are_replaced_alone(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="commits-"))
+    row = lambda app, revenue, turn: impression(MIDNIGHT, "a", revenue, D1, turn)[:13] + (app, D1, turn, app)
+    upsert(warehouse, frame(spark, *(row(f"app{k}", 0.1, T1) for k in range(20))), IMPRESSION_SPEC)
+    assert len([p for p in files_under(warehouse.root) if "/data/" in p]) < 20
+    upsert(warehouse, frame(spark, row("app7", 0.2, T2)), IMPRESSION_SPEC)
+    found = {r.destination: r.revenue for r in warehouse.read(IMPRESSION_SPEC).collect()}
+    assert found == {f"app{k}": 0.2 if k == 7 else 0.1 for k in range(20)} and warehouse.read(IMPRESSION_SPEC).count() == 20
