@@ -11,6 +11,7 @@ from adtally.operators.dedup import keep_latest
 from adtally.plans import deliveries, history, reports
 from adtally.plans.tables import Warehouse, table_schema
 from adtally.plans.upsert import upsert
+from adtally.session import keep_columns
 from adtally.specs import USER_SPEC
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -56,3 +57,10 @@ JOBS = [deliveries.dedup_impressions, deliveries.read_user_shards, reports.app_d
 def test_reports_stay_in_the_jvm(spark, folder_small, job):
     plan = plan_text(job(spark, folder_small))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_kept_columns_come_back_alike_and_are_read_alone(spark):
+    rows = _user_rows(spark)
+    kept = keep_columns(rows, "kept")
+    assert kept.schema == rows.schema and sorted(map(repr, kept.collect())) == sorted(map(repr, rows.collect()))
+    assert "ReadSchema: struct<revenue:double>" in plan_text(kept.select("revenue"))
