@@ -94,7 +94,8 @@ def dedup_user_level(spark: SparkSession, folder: str) -> DataFrame:
 
 def impression_day_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Impression keys delivered under several report days and the day they end up in."""
-    return dedup_ops.impression_day_moves(Landed(spark, folder).typed_impressions())
+    landed = Landed(spark, folder)
+    return dedup_ops.impression_day_moves(landed.typed_impressions(), landed.impression_shards.count())
 
 
 def restated_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +105,8 @@ def restated_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_keys(spark: SparkSession, folder: str) -> DataFrame:
     """User-level keys omitted by the newest pull of their day; the table keeps their older row."""
-    return dedup_ops.dropped_keys(Landed(spark, folder).typed_user())
+    landed = Landed(spark, folder)
+    return dedup_ops.dropped_keys(landed.typed_user(), landed.user_shards.count())
 
 
 def validate_registry(spark: SparkSession, folder: str) -> DataFrame:

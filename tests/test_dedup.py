@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adtally.operators.dedup import dedup_impressions, impression_day_moves, keep_latest
+from adtally.operators.dedup import ROWS_PER_TASK, dedup_impressions, dropped_keys, impression_day_moves, keep_latest
 from adtally.operators.rollups import USER_LEVEL_KEYS, user_level_rollup
 from adtally.operators.shards import duplicate_rows_report
-from adtally.specs import IMPRESSION_SCHEMA, IMPRESSION_SHARD_SCHEMA, REPORT_RESPONSES_SCHEMA, USER_SCHEMA, USER_SHARD_SCHEMA, USER_SPEC
+from adtally.specs import IMPRESSION_SCHEMA, IMPRESSION_SHARD_SCHEMA, IMPRESSION_SPEC, REPORT_RESPONSES_SCHEMA, USER_SCHEMA, USER_SHARD_SCHEMA, USER_SPEC
 
 T1 = dt.datetime(2026, 3, 3, 6, 0, 0)
 T2 = dt.datetime(2026, 3, 4, 6, 0, 0)
@@ -84,6 +85,16 @@ def test_rows_are_shuffled_before_they_are_sorted(spark):
         assert "Sort " in above and "Sort" not in below
 
 
+def test_more_rows_are_dealt_to_more_tasks(spark):
+    """Else a task's share, and the memory it is sorted in, grows with the table."""
+    users, impressions = spark.createDataFrame([], USER_SCHEMA), spark.createDataFrame([], IMPRESSION_SCHEMA)
+    rows = 20 * ROWS_PER_TASK
+    for df in (keep_latest(users, USER_SPEC, rows=rows), keep_latest(impressions, IMPRESSION_SPEC, by_time=True, rows=rows),
+               dedup_impressions(impressions, USER_LEVEL_KEYS, rows), impression_day_moves(impressions, rows), dropped_keys(users, rows)):
+        assert re.search(r"partitioning\(.*, 20\), REPARTITION_BY_NUM", plan(df))
+    assert "REPARTITION_BY_NUM" not in plan(keep_latest(users, USER_SPEC, rows=5))
+
+
 def test_user_level_rollup_shuffles_impressions_once(spark):
     impressions = spark.createDataFrame([], IMPRESSION_SCHEMA)
     assert plan(user_level_rollup(dedup_impressions(impressions, USER_LEVEL_KEYS))).count("Exchange ") == 1
