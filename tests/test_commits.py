@@ -53,6 +53,23 @@ def test_one_old_event_does_not_widen_the_search_for_moved_keys(spark, monkeypat
     assert sorted(seen) == [D1, D3]
 
 
+def test_folders_with_replaced_rows_are_read_without_a_shuffle(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="commits-"))
+    upsert(warehouse, frame(spark, impression(MIDNIGHT, "a", 0.1, D1, T1), impression(MIDNIGHT, "b", 0.2, D1, T1, "imp_app2")), IMPRESSION_SPEC)
+    upsert(warehouse, frame(spark, impression(MIDNIGHT, "a", 0.3, D1, T2)), IMPRESSION_SPEC)
+    stored = warehouse.read(IMPRESSION_SPEC)
+    assert rows_of(stored) == [("a", D1, 0.3), ("b", D1, 0.2)]
+    assert "hashpartitioning" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_with_nulls_in_other_places_are_not_taken_for_each_other(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="commits-"))
+    rows = [impression(MIDNIGHT, *r, T1) for r in (("a", 0.1, D1), (None, 0.1, D2))]
+    upsert(warehouse, frame(spark, rows[0], (*rows[1][:2], "a", *rows[1][3:])), IMPRESSION_SPEC)
+    days = warehouse.snapshot(IMPRESSION_SPEC).days
+    assert left_partitions(warehouse, days, frame(spark, impression(MIDNIGHT, "a", 0.2, D3, T2)), IMPRESSION_SPEC) == {("imp_app1", D1)}
+
+
 def test_of_two_writers_that_meet_one_fails(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="commits-"))
     base, rows = warehouse.snapshot(IMPRESSION_SPEC), frame(spark, impression(MIDNIGHT, "a", 0.1, D1, T1))
