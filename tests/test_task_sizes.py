@@ -11,6 +11,7 @@ from adtally.plans import reports
 @pytest.mark.parametrize("report", [
     reports.approx_daily_devices,
     reports.revenue_running_total,
+    reports.reconcile_impression_user_level,
 ])
 def test_reports_deal_more_rows_to_more_tasks(spark, folder_small, monkeypatch, report):
     monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
