@@ -40,15 +40,21 @@ def list_files(spark: SparkSession, paths: str | list[str], pattern: str = "*")
     return files.drop("content", "length", "modificationTime")
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """A stream of a file's bytes, unzipped if it is gzip."""
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path, and the path's name there."""
     scheme, host, name = _PATH.fullmatch(path).groups()
     # only the root is given as a URI: names may hold percent signs that must stay
     system, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host or ''}/")
-    name = root.rstrip("/") + name
-    with system.open_input_stream(name, compression=None) as raw:
-        zipped = raw.read(2) == b"\x1f\x8b"
-    return system.open_input_stream(name, compression="gzip" if zipped else None)
+    return system, root.rstrip("/") + name
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """A stream of a file's bytes, unzipped if it is gzip."""
+    system, name = file_system(path)
+    raw = system.open_input_file(name)
+    zipped = raw.read(2) == b"\x1f\x8b"
+    raw.seek(0)
+    return pa.CompressedInputStream(raw, "gzip") if zipped else raw
 
 
 def csv_rows(path: str, columns: list[str], block: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -56,9 +62,6 @@ def csv_rows(path: str, columns: list[str], block: int = BLOCK_BYTES) -> Iterato
     convert = pacsv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string()), include_columns=columns, include_missing_columns=True,
                                    null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False)
     done = 0
-    with open_file(path) as raw:
-        if not raw.read(1):
-            return
     while True:
         seen = 0
         try:
@@ -70,6 +73,8 @@ def csv_rows(path: str, columns: list[str], block: int = BLOCK_BYTES) -> Iterato
                         done = seen
             return
         except pa.ArrowInvalid as problem:
+            if "Empty CSV file" in str(problem):
+                return
             if "straddling" not in str(problem) or block >= 1 << 30:
                 raise
             block *= 2  # a row is longer than a block: read on from there with larger ones

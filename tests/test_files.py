@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.operators.aggregate_records import flatten_files, judge_files
+from adtally.sources import by_path
 from adtally.sources.by_path import json_objects, list_files, scan_json_arrays, scan_shards
 from adtally.sources.files import export_csv, read_csv_snapshot
 from adtally.specs import REPORT_RESPONSES_SCHEMA, USER_SCHEMA
@@ -52,6 +53,16 @@ def test_shards_with_reordered_missing_and_extra_columns(spark):
     assert got == [(False, "video, rewarded", None, "0.25"), (True, "banner", "dev-1", "0.5")]
 
 
+def test_a_shard_is_opened_once(monkeypatch):
+    folder, opened, open_file = tempfile.mkdtemp(prefix="shards-"), [], by_path.open_file
+    monkeypatch.setattr(by_path, "open_file", lambda path: opened.append(path) or open_file(path))
+    for name, text in (("a", "n,t\n1,x\n"), ("b", "n,t\n"), ("c", "")):
+        with gzip.open(f"{folder}/{name}.csv.gz", "wt") as out:
+            out.write(text)
+    read = [[r for rows in by_path.csv_rows(f"{folder}/{name}.csv.gz", ["n", "t"]) for r in rows.to_pylist()] for name in "abc"]
+    assert read == [[{"n": "1", "t": "x"}], [], []] and len(opened) == 3
+
+
 def test_shards_keep_line_breaks_and_empty_text(spark):
     path = tempfile.mkdtemp(prefix="shards-") + "/a.csv.gz"
     with gzip.open(path, "wt", newline="") as out:
