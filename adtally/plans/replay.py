@@ -8,8 +8,8 @@ are then read and merged once, not once for each run.  Keeping the newest row of
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from adtally.session import cut_lineage, new_run_dir
 from adtally.specs import AGGREGATE, DETAIL_REPORTS, IMPRESSION, spec_for
 
 PAIR = ["report_name", "appKey"]
-CHAIN = "run_date date, report_name string, appKey string, start_date date, end_date date, status string, data_date date, rows_imported long"
+OUTCOME = "run_date: date, start_date: date, end_date: date, status: string, data_date: date, rows_imported: bigint"
 
 
 def _seen_by_runs(responses: DataFrame, day: str, first_run: dt.date, last_run: dt.date, within: int | None = None) -> DataFrame:
@@ -57,12 +57,12 @@ def answers(landed: Landed, first_run: dt.date, last_run: dt.date) -> DataFrame:
     return detail.join(rows, "response_id").select(*columns).unionByName(aggregate.select(*columns))
 
 
-def _chain(first_run: dt.date, last_run: dt.date):
+def _chain(first_run: dt.date, last_run: dt.date) -> Callable:
     """All runs of one report and app, in order; its answers are at most one row for each day and run."""
 
-    def follow(found: pd.DataFrame) -> pd.DataFrame:
-        report, app = found["report_name"].iloc[0], found["appKey"].iloc[0]
-        rows = {(run, day): int(n) for run, day, n in zip(found["run_date"], found["day"], found["rows"]) if not pd.isna(n)}
+    @F.udf(f"array<struct<{OUTCOME}>>")
+    def follow(report, found):
+        rows = {(f.run_date, f.day): f.rows for f in found if f.rows is not None}
         detail, mark, out = report in DETAIL_REPORTS, None, []
         for k in range((last_run - first_run).days + 1):
             run = first_run + dt.timedelta(days=k)
@@ -71,18 +71,29 @@ def _chain(first_run: dt.date, last_run: dt.date):
             days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
             delivered = [d for d in days if rows.get((run, d))]
             if detail and any((run, d) not in rows for d in days):
-                out.append((run, report, app, start, end, "failed", None, None))
+                out.append((run, start, end, "failed", None, None))
             elif not delivered:
-                out.append((run, report, app, start, end, "empty", None, None))
+                out.append((run, start, end, "empty", None, None))
             else:
-                out.append((run, report, app, start, end, "loaded", delivered[-1], sum(rows[run, d] for d in delivered)))
+                out.append((run, start, end, "loaded", delivered[-1], sum(rows[run, d] for d in delivered)))
                 mark = max(mark or delivered[-1], delivered[-1])
-        frame = pd.DataFrame(out, columns=[c.split()[0] for c in CHAIN.split(", ")])
-        return frame.astype({"rows_imported": "Int64"})
+        return out
 
     return follow
 
 
+def follow_runs(pairs: DataFrame, found: DataFrame, first_run: dt.date, last_run: dt.date) -> DataFrame:
+    """Each run's outcome for every pair of report and app, from what answers its requests (see :func:`answers`).
+
+    Pairs are dealt to all cores by number: their bytes are too few for Spark to spread them, and most of the time goes
+    into following the runs.
+    """
+    dealt = pairs.join(found, PAIR, "left").repartition(pairs.sparkSession.sparkContext.defaultParallelism, *PAIR)
+    per_pair = dealt.groupBy(*PAIR).agg(F.collect_list(F.struct("run_date", "day", "rows")).alias("found"))
+    runs = per_pair.select(*PAIR, F.inline(_chain(first_run, last_run)("report_name", "found")))
+    return runs.select("run_date", *PAIR, "start_date", "end_date", "status", "data_date", "rows_imported")
+
+
 def replay(landed: Landed, warehouse: Warehouse, first_run: dt.date, last_run: dt.date) -> DataFrame:
     """Load into a new warehouse what daily runs would have loaded; returns each run's outcome per report and app.
 
@@ -91,7 +102,7 @@ def replay(landed: Landed, warehouse: Warehouse, first_run: dt.date, last_run: d
     """
     found = cut_lineage(answers(landed, first_run, last_run))
     pairs = registered_pairs(landed.registry).select(*PAIR)
-    chain = cut_lineage(pairs.join(found, PAIR, "left").groupBy(*PAIR).applyInPandas(_chain(first_run, last_run), CHAIN))
+    chain = cut_lineage(follow_runs(pairs, found, first_run, last_run))
     loaded = chain.where("status = 'loaded'")
     used = found.where("rows > 0").join(loaded.select(*PAIR, "run_date", "start_date", "end_date"), [*PAIR, "run_date"])
     used = cut_lineage(used.where("day between start_date and end_date").select(*PAIR, F.col("day").alias("date"), "response_id").distinct())

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from adtally.plans.inputs import Landed
-from adtally.plans.replay import replay
+from adtally.plans.replay import follow_runs, replay
 from adtally.plans.tables import Warehouse
 from adtally.specs import LANDED_SCHEMAS, spec_for
 
@@ -55,3 +55,12 @@ def test_failed_days_are_caught_up_by_later_runs(spark):
     assert warehouse.read(spec_for("reporting_api")).count() == 1
     ledger = warehouse.read_ledger().where("report_name = 'user_level'").orderBy("import_date").collect()
     assert [(r.data_date, r.rows_imported) for r in ledger] == [(day(2), 1), (day(4), 12), (day(4), 4)]
+
+
+def test_pairs_are_followed_in_many_tasks(spark):
+    pairs = spark.createDataFrame([("user_level", f"app{k}") for k in range(100)], "report_name string, appKey string")
+    found = spark.createDataFrame([("user_level", "app7", day(2), day(4), 1, 5)],
+                                  "report_name string, appKey string, day date, run_date date, response_id long, rows long")
+    runs = follow_runs(pairs, found, day(3), day(4)).withColumn("task", F.spark_partition_id()).collect()
+    assert len(runs) == 200 and len({r.task for r in runs}) > 1
+    assert [(r.appKey, r.run_date, r.data_date, r.rows_imported) for r in runs if r.status == "loaded"] == [("app7", day(4), day(2), 5)]
